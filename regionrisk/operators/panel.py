@@ -102,7 +102,7 @@ def last_weeks(df: DataFrame, n: int) -> DataFrame:
 
 def last_n_weeks(df: DataFrame, n: int = 8) -> DataFrame:
     """Rows of ``df`` in its last ``n`` distinct weeks; columns unchanged."""
-    return df.join(F.broadcast(last_weeks(df, n)), "week", "left_semi")
+    return df.join(F.broadcast(last_weeks(df, n)), "week", "left_semi").select(*df.columns)
 
 
 def latest_week_rows(df: DataFrame) -> DataFrame:
