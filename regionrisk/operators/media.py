@@ -40,6 +40,11 @@ def _utc_midnight(day):
     return F.timestamp_seconds(F.unix_date(day).cast("bigint") * F.lit(86400))
 
 
+def unit_key(country, week, window_days):
+    """'country|YYYY-MM-DD|<days>d'."""
+    return F.concat_ws("|", country, F.date_format(week, "yyyy-MM-dd"), F.concat(window_days.cast("string"), F.lit("d")))
+
+
 def signal_work_units(panel: DataFrame, n_weeks: int = 8, window_days: int = 30) -> DataFrame:
     """Distinct (normalised country, week) units of the last ``n_weeks`` weeks with their windows.
 
@@ -53,7 +58,7 @@ def signal_work_units(panel: DataFrame, n_weeks: int = 8, window_days: int = 30)
         "country", "week", F.lit(window_days).cast("int").alias("window_days"),
         F.date_format(_utc_midnight(start), "yyyyMMddHHmmss").alias("window_start"),
         F.date_format(_utc_midnight(F.col("week")), "yyyyMMddHHmmss").alias("window_end"),
-        F.concat_ws("|", "country", F.date_format("week", "yyyy-MM-dd"), F.lit(f"{window_days}d")).alias("unit_key"),
+        unit_key(F.col("country"), F.col("week"), F.lit(window_days)).alias("unit_key"),
     )
 
 
@@ -62,6 +67,8 @@ def pending_work_units(units: DataFrame, done: DataFrame, limit: int = 500) -> D
 
     Done units never use up the cap: progress is by key, not by a cursor.
     """
+    if "unit_key" not in units.columns:
+        units = units.withColumn("unit_key", unit_key(F.col("country"), F.col("week"), F.col("window_days")))
     pend = units.join(done.select(*UNIT).distinct(), UNIT, "left_anti")
     order = [F.col("week").asc(), F.col("country").asc()]
     top = pend.orderBy(*order).limit(limit)
