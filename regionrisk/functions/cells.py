@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 # Whitespace as Python's str.strip() sees it: Unicode White_Space plus the
 # ASCII separators U+001C..U+001F.
 _WS = r"[\s\x{1C}-\x{1F}]"
-_STRIP_RE = rf"(?U)^{_WS}+|{_WS}+$"
 _RUN_RE = rf"(?U){_WS}+"
+# The same characters as a set, by code point: U+0009..U+000D, U+001C..U+0020,
+# U+0085, U+00A0, U+1680, U+2000..U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
+_WS_CODES = (list(range(0x09, 0x0E)) + list(range(0x1C, 0x21)) + [0x85, 0xA0, 0x1680]
+             + list(range(0x2000, 0x200B)) + [0x2028, 0x2029, 0x202F, 0x205F, 0x3000])
+WHITESPACE = "".join(chr(c) for c in _WS_CODES)
 
 # Cell texts read as missing values (case-sensitive), the default NA tokens
 # of common CSV/Excel readers.
@@ -38,7 +42,7 @@ def _col(c: str | Column) -> Column:
 
 def strip(c: str | Column) -> Column:
     """Remove leading and trailing Unicode whitespace (tab and U+00A0 included)."""
-    return F.regexp_replace(_col(c), _STRIP_RE, "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def collapse(c: str | Column) -> Column:
@@ -60,8 +64,10 @@ def clean_key(c: str | Column) -> Column:
 def decimal_or_null(c: str | Column) -> Column:
     """The value of a cell that reads as a finite decimal number, else null."""
     s = strip(c)
-    v = F.when(s.rlike(_DECIMAL_RE), s.try_cast("double"))
-    return F.when(F.abs(v) < F.lit(float("inf")), v)
+    v = s.try_cast("double")
+    # The cast alone also accepts forms such as '1.5d', 'Infinity' or 'NaN'; the
+    # pattern, checked only for cells that cast, keeps plain finite decimals.
+    return F.when(v.isNotNull() & s.rlike(_DECIMAL_RE) & (F.abs(v) < F.lit(float("inf"))), v)
 
 
 def decimal_or_zero(c: str | Column, fill: float = 0.0) -> Column:
@@ -82,8 +88,9 @@ def parse_week(c: str | Column) -> Column:
     Anything else, including impossible dates, gives null.
     """
     s = strip(c)
-    day = F.regexp_extract(s, _WEEK_RE, 1)
-    return F.when(s.rlike(_WEEK_RE), F.try_to_date(day, "yyyy-MM-dd"))
+    # Once the pattern holds, the first ten characters are 'YYYY-MM-DD' and the
+    # cast only has to reject impossible days such as 2025-02-30.
+    return F.when(s.rlike(_WEEK_RE), F.substring(s, 1, 10).try_cast("date"))
 
 
 def zero_if_missing(c: str | Column) -> Column:

@@ -29,6 +29,34 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
+def _stage(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Materialise a stage read more than once by one job (reliable checkpoint on shared storage).
+
+    Without it every scalar subquery (newest week, top-k, counts) would re-run
+    the whole chain from the raw rows.
+    """
+    root = checkpoint_root(spark)
+    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if not jdir.isDefined():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
+
+
+def _panel(spark, data_dir):
+    return _stage(spark, region_week_features(spark, data_dir))
+
+
+def _merged(spark, data_dir, panel_stage=None):
+    p = panel_stage if panel_stage is not None else _panel(spark, data_dir)
+    merged = signals.merge_signals(p, signals_latest(spark, data_dir), _t(spark, data_dir, "country_renames"))
+    return _stage(spark, merged)
+
+
+def _report(spark, data_dir):
+    p = _panel(spark, data_dir)
+    return _stage(spark, reports.time_series_report(_merged(spark, data_dir, p), p))
+
+
 # -- workbooks and panel -----------------------------------------------------
 
 def sync_new_workbooks(spark, data_dir):
@@ -61,7 +89,7 @@ def region_week_features(spark, data_dir):
 
 
 def panel_summary(spark, data_dir):
-    return panel.panel_summary(region_week_features(spark, data_dir))
+    return panel.panel_summary(_panel(spark, data_dir))
 
 
 def week_index(spark, data_dir):
@@ -69,7 +97,7 @@ def week_index(spark, data_dir):
 
 
 def last_n_weeks(spark, data_dir):
-    return panel.last_n_weeks(region_week_features(spark, data_dir), 8)
+    return panel.last_n_weeks(_panel(spark, data_dir), 8)
 
 
 # -- signal log and merge ----------------------------------------------------
@@ -96,7 +124,7 @@ def merge_signals(spark, data_dir):
 
 
 def missing_by_country(spark, data_dir):
-    return signals.missing_by_country(merge_signals(spark, data_dir))
+    return signals.missing_by_country(_merged(spark, data_dir))
 
 
 def missing_by_week(spark, data_dir):
@@ -104,12 +132,14 @@ def missing_by_week(spark, data_dir):
 
 
 def merge_summary(spark, data_dir):
-    return signals.merge_summary(region_week_features(spark, data_dir), _t(spark, data_dir, "signal_rows"),
-                                 signals_latest(spark, data_dir), merge_signals(spark, data_dir))
+    p = _panel(spark, data_dir)
+    return signals.merge_summary(p, _t(spark, data_dir, "signal_rows"), signals_latest(spark, data_dir),
+                                 _merged(spark, data_dir, p))
 
 
 def signal_freshness(spark, data_dir):
-    return signals.signal_freshness(region_week_features(spark, data_dir), merge_signals(spark, data_dir))
+    p = _panel(spark, data_dir)
+    return signals.signal_freshness(p, _merged(spark, data_dir, p))
 
 
 def class_distribution(spark, data_dir):
@@ -119,7 +149,7 @@ def class_distribution(spark, data_dir):
 # -- media ingest --------------------------------------------------------------
 
 def signal_work_units(spark, data_dir):
-    return media.signal_work_units(region_week_features(spark, data_dir))
+    return media.signal_work_units(_panel(spark, data_dir))
 
 
 def pending_work_units(spark, data_dir):
@@ -185,18 +215,22 @@ def model_features(spark, data_dir):
     return features.model_features(merge_signals(spark, data_dir))
 
 
+def _features_stage(spark, data_dir):
+    return _stage(spark, features.model_features(_merged(spark, data_dir)))
+
+
 def week_split(spark, data_dir):
-    return features.week_split(model_features(spark, data_dir))
+    return features.week_split(_features_stage(spark, data_dir))
 
 
 def position_split(spark, data_dir):
-    labelled = merge_signals(spark, data_dir).where(F.col("severity_band_next_week").isNotNull())
+    labelled = _merged(spark, data_dir).where(F.col("severity_band_next_week").isNotNull())
     return features.position_split(labelled)
 
 
 def _split_table(spark, data_dir):
-    feats = model_features(spark, data_dir)
-    return feats.join(features.week_split(feats), features.KEYS)
+    feats = _features_stage(spark, data_dir)
+    return _stage(spark, feats.join(features.week_split(feats), features.KEYS))
 
 
 def class_weights(spark, data_dir):
@@ -204,7 +238,7 @@ def class_weights(spark, data_dir):
 
 
 def scoring_features(spark, data_dir):
-    return features.scoring_features(merge_signals(spark, data_dir))
+    return features.scoring_features(_merged(spark, data_dir))
 
 
 def _bundle_path(spark, data_dir, rounds: int) -> str:
@@ -242,8 +276,9 @@ def feature_importance(spark, data_dir, rounds: int = models.BOOST_ROUNDS):
 
 
 def forecast_latest_week(spark, data_dir, rounds: int = models.BOOST_ROUNDS):
-    merged = merge_signals(spark, data_dir)
-    fresh = signals.signal_freshness(region_week_features(spark, data_dir), merged).first()
+    p = _panel(spark, data_dir)
+    merged = _merged(spark, data_dir, p)
+    fresh = signals.signal_freshness(p, merged).first()
     if fresh is not None and fresh["merged_is_behind"]:
         log.warning("merged table lags the panel by %s days", fresh["lag_days"])
     bundle, _ = severity_bundle(spark, data_dir, rounds)
@@ -251,8 +286,8 @@ def forecast_latest_week(spark, data_dir, rounds: int = models.BOOST_ROUNDS):
 
 
 def train_forest_model(spark, data_dir):
-    labelled = merge_signals(spark, data_dir).where(F.col("severity_band_next_week").isNotNull())
-    tab = labelled.join(features.position_split(labelled), features.KEYS)
+    labelled = _merged(spark, data_dir).where(F.col("severity_band_next_week").isNotNull())
+    tab = _stage(spark, labelled.join(features.position_split(labelled), features.KEYS))
     model = models.train_forest(tab.where(F.col("split") == "train"))
     model.write().overwrite().save(fresh_state_dir(spark, "forest-model"))
     return models.forest_predictions(model, tab.where(F.col("split") == "test"))
@@ -269,31 +304,37 @@ def latest_centroids(spark, data_dir):
 
 
 def backfill_coordinates(spark, data_dir):
-    return reports.backfill_coordinates(merge_signals(spark, data_dir), region_week_features(spark, data_dir))
+    p = _panel(spark, data_dir)
+    return reports.backfill_coordinates(_merged(spark, data_dir, p), p)
 
 
 def time_series_report(spark, data_dir):
-    return reports.time_series_report(merge_signals(spark, data_dir), region_week_features(spark, data_dir))
+    p = _panel(spark, data_dir)
+    return reports.time_series_report(_merged(spark, data_dir, p), p)
 
 
 def latest_week_report(spark, data_dir):
-    return reports.latest_week_report(time_series_report(spark, data_dir))
+    return reports.latest_week_report(_report(spark, data_dir))
 
 
 def top_countries(spark, data_dir):
-    return reports.top_countries(time_series_report(spark, data_dir), 12)
+    return reports.top_countries(_report(spark, data_dir), 12)
 
 
 def demo_reports(spark, data_dir):
-    return reports.demo_reports(time_series_report(spark, data_dir))
+    return reports.demo_reports(_report(spark, data_dir))
 
 
 def dashboard_rows(spark, data_dir):
     return dashboard.dashboard_rows(time_series_report(spark, data_dir))
 
 
+def _dashboard_rows(spark, data_dir):
+    return _stage(spark, dashboard.dashboard_rows(_report(spark, data_dir)))
+
+
 def dashboard_view(spark, data_dir):
-    return dashboard.dashboard_view(dashboard_rows(spark, data_dir))
+    return dashboard.dashboard_view(_dashboard_rows(spark, data_dir))
 
 
 def dashboard_stats(spark, data_dir):
@@ -345,4 +386,4 @@ def dashboard_session(spark, data_dir):
     from regionrisk.plans.dashboard_session import dashboard_session as run
     changes = [DashboardInputs(), DashboardInputs(search="a"), DashboardInputs(only_high=True),
                DashboardInputs(week_idx=1)]
-    return run(time_series_report(spark, data_dir), changes)
+    return run(_report(spark, data_dir), changes)

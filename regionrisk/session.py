@@ -34,7 +34,8 @@ def fresh_state_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def local_session(app: str = "regionrisk", cores: int = 8, checkpoint_dir: str | None = None) -> SparkSession:
+def local_session(app: str = "regionrisk", cores: int = 8, checkpoint_dir: str | None = None,
+                  max_partition_bytes: str = "8m") -> SparkSession:
     """A local session with the settings the library is tuned for.
 
     UTC session time, adaptive execution with skew-join handling, and a
@@ -50,6 +51,7 @@ def local_session(app: str = "regionrisk", cores: int = 8, checkpoint_dir: str |
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
     )
     spark = b.getOrCreate()
     if checkpoint_dir and not spark.conf.get("spark.checkpoint.dir", None):
