@@ -1,17 +1,11 @@
-"""Resumable media-ingest runs over written state tables.
-
-State lives below one folder (on shared storage):
-
-- ``runs/<n>/output`` -- the processed units of run n with their signal-log seq,
-- ``signal_log/run=<n>``, ``work_done/run=<n>``, ``count_cache/run=<n>`` -- what
-  run n appended to each state table,
-- ``runs/<n>/commit`` -- written last; a run without it is finished on restart.
-
-A run first writes its output, then derives every append from that stored
-output (never from a recomputation) with partition-overwrite writes, and
-finally commits.  Re-running after a stop at any point therefore appends no
-unit twice and loses none: an unfinished run is replayed from its stored output,
-or recomputed if the output itself was not completely written.
+"""Resumable media-ingest runs over write-once state.
+
+Each run n writes, as one attempt (see ``regionrisk.sources.store``), the units
+it processed with their signal-log seq (``output``) and the fresh counts it
+resolved (``fresh``), then commits.  The signal log, done units and count
+cache are the initial tables plus every committed run, so after a stop at any
+point the next call simply runs n again: an uncommitted attempt is ignored,
+no unit is appended twice and none is lost.  Nothing is overwritten.
 """
 
 from __future__ import annotations
@@ -24,7 +18,7 @@ from pyspark.sql import functions as F
 from regionrisk.operators.media import (
     TOPICS, UNIT, metric_column, pending_work_units, processable_counts, resolve_responses, reuse_cached_counts,
 )
-from regionrisk.sources.store import committed, path_exists, read_parts
+from regionrisk.sources.store import commit_attempt, committed_batches, new_attempt, read_committed, write_attempt
 
 log = logging.getLogger(__name__)
 
@@ -33,8 +27,12 @@ SIGNAL_LOG_SCHEMA = ("seq BIGINT, country STRING, week STRING, window_days INT,
 DONE_SCHEMA = "country STRING, week DATE, window_days INT, done_at TIMESTAMP"
 CACHE_SCHEMA = "country STRING, week DATE, window_days INT, topic STRING, count BIGINT, cached_at TIMESTAMP"
 OUTPUT_SCHEMA = ("seq BIGINT, country STRING, week DATE, window_days INT, gdelt_violence_count_30d BIGINT, "
-                 "gdelt_protest_count_30d BIGINT, gdelt_rebellion_count_30d BIGINT, run INT")
-FRESH_SCHEMA = "country STRING, week DATE, window_days INT, topic STRING, count BIGINT, run INT"
+                 "gdelt_protest_count_30d BIGINT, gdelt_rebellion_count_30d BIGINT, done_at TIMESTAMP")
+FRESH_SCHEMA = "country STRING, week DATE, window_days INT, topic STRING, count BIGINT, cached_at TIMESTAMP"
+
+
+def _names(schema: str) -> list[str]:
+    return [c.split(" ")[0] for c in schema.split(", ")]
 
 
 class MediaIngestState:
@@ -45,87 +43,55 @@ class MediaIngestState:
         self.spark, self.root = spark, root.rstrip("/")
         self.base_log, self.base_done, self.base_cache = signal_rows, work_done, count_cache
 
-    def _committed_runs(self) -> list[int]:
-        runs, n = [], 1
-        while committed(self.spark, f"{self.root}/runs/{n}/commit"):
-            runs.append(n)
-            n += 1
-        return runs
-
     def next_run(self) -> int:
-        return len(self._committed_runs()) + 1
+        runs = committed_batches(self.spark, self.root)
+        return (max(runs) if runs else 0) + 1
 
-    def _appended(self, table: str, schema: str) -> DataFrame:
-        df = read_parts(self.spark, f"{self.root}/{table}", schema + ", run INT")
-        runs = self._committed_runs()
-        return df.where(F.col("run").isin(runs) if runs else F.lit(False)).drop("run")
+    def outputs(self) -> DataFrame:
+        """Processed units of every committed run, with ``run``."""
+        return read_committed(self.spark, self.root, "output", OUTPUT_SCHEMA).withColumnRenamed("batch", "run")
 
     def signal_log(self) -> DataFrame:
-        return self.base_log.select(*[c.split(" ")[0] for c in SIGNAL_LOG_SCHEMA.split(", ")]).unionByName(
-            self._appended("signal_log", SIGNAL_LOG_SCHEMA))
+        appended = self.outputs().select(
+            "seq", "country", F.date_format("week", "yyyy-MM-dd").alias("week"), "window_days",
+            *[F.col(metric_column(t)).cast("string").alias(metric_column(t)) for t in TOPICS])
+        return self.base_log.select(*_names(SIGNAL_LOG_SCHEMA)).unionByName(appended)
 
     def done(self) -> DataFrame:
-        return self.base_done.select("country", "week", "window_days", "done_at").unionByName(
-            self._appended("work_done", DONE_SCHEMA))
+        return self.base_done.select(*_names(DONE_SCHEMA)).unionByName(self.outputs().select(*_names(DONE_SCHEMA)))
 
     def cache(self) -> DataFrame:
-        return self.base_cache.select("country", "week", "window_days", "topic", "count", "cached_at").unionByName(
-            self._appended("count_cache", CACHE_SCHEMA))
-
-    def outputs(self) -> DataFrame:
-        runs = self._committed_runs()
-        parts = [self.spark.read.schema(OUTPUT_SCHEMA).parquet(f"{self.root}/runs/{n}/output") for n in runs]
-        if not parts:
-            return self.spark.createDataFrame([], OUTPUT_SCHEMA)
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-
-def _write_partition(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run").parquet(path))
+        fresh = read_committed(self.spark, self.root, "fresh", FRESH_SCHEMA).drop("batch")
+        return self.base_cache.select(*_names(CACHE_SCHEMA)).unionByName(fresh)
 
 
 def media_ingest_run(state: MediaIngestState, units: DataFrame, responses: DataFrame, topic_terms: DataFrame,
                      limit: int = 500, topics=tuple(TOPICS)) -> DataFrame:
-    """Run (or finish) the next ingest run and return the rows it processed.
+    """Run the next ingest run and return the rows it processed.
 
     The next ``limit`` pending units get their topic counts from the cache or
-    from the resolved responses; units with a missing topic are left pending.
+    from the resolved responses; units with a missing topic stay pending.
     Processed units are appended to the signal log after its last seq, marked
-    done, and their fresh counts are cached.
+    done, and their fresh counts are cached -- all by one commit.
     """
-    spark, n = state.spark, state.next_run()
-    run_dir = f"{state.root}/runs/{n}"
-    if not committed(spark, f"{run_dir}/output"):
-        pending = pending_work_units(units, state.done(), limit)
-        counts = reuse_cached_counts(pending, topic_terms, state.cache(), resolve_responses(responses), topics)
-        wide = processable_counts(counts, topics)
-        last_seq = state.signal_log().select(F.coalesce(F.max("seq"), F.lit(0))).scalar()
-        order = Window.orderBy("week", "country")
-        out = wide.select(
-            (last_seq + F.row_number().over(order)).cast("bigint").alias("seq"), *UNIT,
-            *[metric_column(t) for t in topics], F.lit(n).alias("run"),
-        )
-        out.write.mode("overwrite").parquet(f"{run_dir}/output")
-        fresh = counts.where(F.col("source") == "fresh").join(wide.select(*UNIT), UNIT, "left_semi")
-        fresh.select("country", "week", "window_days", "topic", "count", F.lit(n).alias("run")).write.mode(
-            "overwrite").parquet(f"{run_dir}/fresh")
-    out = spark.read.schema(OUTPUT_SCHEMA).parquet(f"{run_dir}/output")
-    fresh = read_parts(spark, f"{run_dir}/fresh", FRESH_SCHEMA)
+    spark, n, attempt = state.spark, state.next_run(), new_attempt()
+    pending = pending_work_units(units, state.done(), limit)
+    counts = reuse_cached_counts(pending, topic_terms, state.cache(), resolve_responses(responses), topics)
+    wide = processable_counts(counts, topics)
+    last_seq = state.signal_log().select(F.coalesce(F.max("seq"), F.lit(0))).scalar()
     now = F.current_timestamp()
-    _write_partition(out.select(
-        "seq", "country", F.date_format("week", "yyyy-MM-dd").alias("week"), "window_days",
-        *[F.col(metric_column(t)).cast("string").alias(metric_column(t)) for t in topics], "run",
-    ), f"{state.root}/signal_log")
-    _write_partition(out.select("country", "week", "window_days", now.alias("done_at"), "run"),
-                     f"{state.root}/work_done")
-    _write_partition(fresh.select("country", "week", "window_days", "topic", "count", now.alias("cached_at"), "run"),
-                     f"{state.root}/count_cache")
-    spark.createDataFrame([(n,)], "run INT").write.mode("overwrite").parquet(f"{run_dir}/commit")
+    out = wide.select(
+        (last_seq + F.row_number().over(Window.orderBy("week", "country"))).cast("bigint").alias("seq"), *UNIT,
+        *[metric_column(t) for t in topics], now.alias("done_at"),
+    )
+    write_attempt(out, state.root, "output", n, attempt)
+    stored = spark.read.schema(OUTPUT_SCHEMA).parquet(f"{state.root}/output/batch={n}/attempt={attempt}")
+    fresh = counts.where(F.col("source") == "fresh").join(stored.select(*UNIT), UNIT, "left_semi")
+    write_attempt(fresh.select("country", "week", "window_days", "topic", "count", now.alias("cached_at")),
+                  state.root, "fresh", n, attempt)
+    commit_attempt(spark, state.root, n, attempt)
     log.info("media ingest run %d committed", n)
-    return out.drop("seq", "run")
+    return stored.select(*UNIT, *[metric_column(t) for t in topics])
 
 
 def drain_media_backlog(state: MediaIngestState, units: DataFrame, responses: DataFrame, topic_terms: DataFrame,
@@ -137,7 +103,6 @@ def drain_media_backlog(state: MediaIngestState, units: DataFrame, responses: Da
     """
     first = state.next_run()
     for _ in range(max_runs):
-        n = state.next_run()
         if media_ingest_run(state, units, responses, topic_terms, limit, topics).isEmpty():
             break
     outs = state.outputs().where(F.col("run") >= first)

@@ -241,19 +241,26 @@ def scoring_features(spark, data_dir):
     return features.scoring_features(_merged(spark, data_dir))
 
 
-def _bundle_path(spark, data_dir, rounds: int) -> str:
-    """Shared bundle location for one data folder and model setting, trained once and reused."""
+def _bundle_root(spark, data_dir, rounds: int) -> str:
+    """Shared folder of bundles for one data folder and model setting, trained once and reused."""
     tag = hashlib.sha1(f"{data_dir}|{rounds}|{models.BOOST_RATE}|{models.BOOST_DEPTH}|{models.SEED}".encode())
     return f"{checkpoint_root(spark)}/severity-bundle-{tag.hexdigest()[:16]}"
 
 
 def severity_bundle(spark, data_dir, rounds: int = models.BOOST_ROUNDS) -> tuple[models.SeverityBundle, str]:
-    """Train (or reuse a committed) severity bundle on the week-split training rows."""
-    path = _bundle_path(spark, data_dir, rounds)
-    if store.committed(spark, f"{path}/metadata"):
+    """Train (or reuse a completely saved) severity bundle on the week-split training rows.
+
+    Every training saves to a new folder whose metadata is written last, so a
+    bundle is reused only when it was saved completely.
+    """
+    root = _bundle_root(spark, data_dir, rounds)
+    done = store.glob_paths(spark, f"{root}/*/metadata/_SUCCESS")
+    if done:
+        path = done[0].rsplit("/metadata/_SUCCESS", 1)[0]
         return models.load_bundle(spark, path), path
     train = _split_table(spark, data_dir).where(F.col("split") == "train")
     bundle = models.train_boosted(train, rounds=rounds)
+    path = f"{root}/{store.new_attempt()}"
     models.save_bundle(bundle, path)
     return bundle, path
 
@@ -289,7 +296,7 @@ def train_forest_model(spark, data_dir):
     labelled = _merged(spark, data_dir).where(F.col("severity_band_next_week").isNotNull())
     tab = _stage(spark, labelled.join(features.position_split(labelled), features.KEYS))
     model = models.train_forest(tab.where(F.col("split") == "train"))
-    model.write().overwrite().save(fresh_state_dir(spark, "forest-model"))
+    model.write().save(fresh_state_dir(spark, "forest-model"))
     return models.forest_predictions(model, tab.where(F.col("split") == "test"))
 
 

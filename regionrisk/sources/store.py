@@ -1,8 +1,20 @@
-"""Written-table helpers that work on any Hadoop-compatible file system."""
+"""Write-once state tables on any Hadoop-compatible file system.
+
+State that must survive restarts is written in attempts: every attempt of a
+unit of work (an ingest run, a stream micro-batch) writes its rows under
+``<table>/batch=<n>/attempt=<id>`` and finally a marker under
+``_commits/batch=<n>/attempt=<id>``.  Readers keep, per batch, the committed
+attempt with the smallest id.  Nothing is ever overwritten or deleted: an
+attempt that stopped half-way is simply never committed, and a batch replayed
+after a failure commits an identical attempt that readers may ignore.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -13,11 +25,60 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths matching a Hadoop glob pattern, sorted."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(pattern)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = fs.globStatus(p)
+    return sorted(str(s.getPath().toString()) for s in (found or []))
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` finished (its _SUCCESS marker exists)."""
     return path_exists(spark, f"{path}/_SUCCESS")
 
 
+def new_attempt() -> str:
+    return uuid.uuid4().hex
+
+
+def write_attempt(df: DataFrame, root: str, table: str, batch: int, attempt: str) -> None:
+    """Write one attempt's rows of ``table`` for ``batch`` (a new folder, never overwritten)."""
+    df.write.mode("errorifexists").parquet(f"{root}/{table}/batch={batch}/attempt={attempt}")
+
+
+def commit_attempt(spark: SparkSession, root: str, batch: int, attempt: str) -> None:
+    """Mark an attempt as complete; written after all of its tables."""
+    spark.range(1).select(F.lit(batch).cast("bigint").alias("b")).write.mode("errorifexists").parquet(
+        f"{root}/_commits/batch={batch}/attempt={attempt}")
+
+
+def committed_attempts(spark: SparkSession, root: str) -> DataFrame:
+    """(batch, attempt) of the first committed attempt of every batch."""
+    path = f"{root}/_commits"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], "batch BIGINT, attempt STRING")
+    marks = spark.read.schema("b BIGINT, batch BIGINT, attempt STRING").parquet(path)
+    return marks.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+
+
+def committed_batches(spark: SparkSession, root: str) -> list[int]:
+    """Sorted numbers of the committed batches (one small listing of markers)."""
+    return sorted(int(p.rsplit("batch=", 1)[1].split("/")[0])
+                  for p in glob_paths(spark, f"{root}/_commits/batch=*/attempt=*/_SUCCESS"))
+
+
+def read_committed(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
+    """Rows of ``table`` from committed attempts only, with their ``batch`` number."""
+    path = f"{root}/{table}"
+    full = schema + ", batch BIGINT, attempt STRING"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], full).drop("attempt")
+    rows = spark.read.schema(full).parquet(path)
+    return rows.join(F.broadcast(committed_attempts(spark, root)), ["batch", "attempt"], "left_semi").drop("attempt")
+
+
 def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The Parquet table at ``path`` or an empty frame of ``schema`` when nothing is written yet."""
     if path_exists(spark, path):

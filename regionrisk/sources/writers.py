@@ -10,12 +10,12 @@ def _dated(df: DataFrame) -> DataFrame:
     return df.withColumn("week", F.col("week").cast("date")) if "week" in df.columns else df
 
 
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Parquet with ``week`` stored as DATE."""
+def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Parquet with ``week`` stored as DATE.  Fails if ``path`` exists unless another ``mode`` is given."""
     _dated(df).write.mode(mode).parquet(path)
 
 
-def write_jsonl(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_jsonl(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """One UTF-8 JSON object per row: every column present, ISO dates, NaN and missing as null."""
     out = _dated(df)
     out = out.select(*[
@@ -26,6 +26,6 @@ def write_jsonl(df: DataFrame, path: str, mode: str = "overwrite") -> None:
      .option("encoding", "UTF-8").json(path))
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Headered CSV (no index column); ``mode='append'`` for logs."""
     _dated(df).write.mode(mode).option("header", "true").csv(path)

@@ -3,15 +3,17 @@
 Responses land as files in a folder and are read as a file stream in bounded
 batches (``maxFilesPerTrigger``).  Each micro-batch:
 
-1. writes its distinct, classified candidates to ``candidates/batch=<id>``;
-2. re-decides only the units touched by the batch, from all candidates written
-   so far, and emits units whose three topics are decided and that no earlier
-   batch emitted, to ``emitted/batch=<id>``.
-
-Both writes overwrite their own batch partition, so a batch replayed after a
-failure (Spark replays the same files under the same batch id) rewrites the same
-result; progress is tracked by the stream checkpoint.  The final signal rows do
-not depend on batch sizes, arrival order, repeats or restarts.
+1. writes its distinct, classified candidates as a new attempt of the batch;
+2. re-decides only the units touched by the batch, from the candidates of all
+   committed earlier batches plus its own, and writes the units whose three
+   topics are decided and that no earlier batch emitted;
+3. commits the attempt.
+
+Writes are write-once attempts (``regionrisk.sources.store``): a batch replayed
+after a failure -- Spark replays the same files under the same batch id --
+writes an identical attempt and readers keep one committed attempt per batch.
+Progress is tracked by the stream checkpoint.  The final signal rows do not
+depend on batch sizes, arrival order, repeats or restarts.
 """
 
 from __future__ import annotations
@@ -22,14 +24,14 @@ from pyspark.sql import functions as F
 from regionrisk.operators.media import (
     CANDIDATE_KEY, TOPICS, UNIT, classify_candidates, decide_counts, metric_column, pivot_counts,
 )
-from regionrisk.sources.store import read_parts
+from regionrisk.sources.store import commit_attempt, new_attempt, read_committed, write_attempt
 
 RESPONSE_SCHEMA = ("country STRING, week DATE, window_days INT, topic STRING, candidate_rank INT, http_status INT, "
                    "content_type STRING, body STRING, fetched_at TIMESTAMP")
 CANDIDATE_SCHEMA = ("country STRING, week DATE, window_days INT, topic STRING, candidate_rank INT, semantic BOOLEAN, "
-                    "count BIGINT, status STRING, batch BIGINT")
+                    "count BIGINT, status STRING")
 EMITTED_SCHEMA = ("country STRING, week DATE, window_days INT, gdelt_violence_count_30d BIGINT, "
-                  "gdelt_protest_count_30d BIGINT, gdelt_rebellion_count_30d BIGINT, batch BIGINT")
+                  "gdelt_protest_count_30d BIGINT, gdelt_rebellion_count_30d BIGINT")
 
 
 def decided_units(cands: DataFrame, aliases: DataFrame, topics=tuple(TOPICS)) -> DataFrame:
@@ -55,18 +57,19 @@ def decided_units(cands: DataFrame, aliases: DataFrame, topics=tuple(TOPICS)) ->
 def incremental_signals(spark: SparkSession, landing: str, state_dir: str, aliases: DataFrame,
                         max_files_per_trigger: int = 1, topics=tuple(TOPICS), schema: str = RESPONSE_SCHEMA) -> DataFrame:
     """Process every landed file not yet seen, then return all units emitted so far (one row each)."""
-    cand_path, emit_path = f"{state_dir}/candidates", f"{state_dir}/emitted"
-
     def process(batch: DataFrame, batch_id: int) -> None:
-        s = batch.sparkSession
-        classify_candidates(batch).write.mode("overwrite").parquet(f"{cand_path}/batch={batch_id}")
-        allc = read_parts(s, cand_path, CANDIDATE_SCHEMA).where(F.col("batch") <= batch_id)
-        touched = allc.where(F.col("batch") == batch_id).select(*UNIT).distinct()
+        s, attempt = batch.sparkSession, new_attempt()
+        write_attempt(classify_candidates(batch), state_dir, "candidates", batch_id, attempt)
+        mine = s.read.schema(CANDIDATE_SCHEMA).parquet(
+            f"{state_dir}/candidates/batch={batch_id}/attempt={attempt}")
+        earlier = read_committed(s, state_dir, "candidates", CANDIDATE_SCHEMA).where(F.col("batch") < batch_id)
+        touched = mine.select(*UNIT).distinct()
         # Landed copies of a candidate are identical, so any one of them stands for all.
-        scope = allc.join(touched, UNIT, "left_semi").dropDuplicates(CANDIDATE_KEY).drop("batch")
-        earlier = read_parts(s, emit_path, EMITTED_SCHEMA).where(F.col("batch") < batch_id).select(*UNIT)
-        new = decided_units(scope, aliases, topics).join(earlier, UNIT, "left_anti")
-        new.write.mode("overwrite").parquet(f"{emit_path}/batch={batch_id}")
+        scope = earlier.drop("batch").unionByName(mine).join(touched, UNIT, "left_semi").dropDuplicates(CANDIDATE_KEY)
+        emitted = read_committed(s, state_dir, "emitted", EMITTED_SCHEMA).where(F.col("batch") < batch_id)
+        new = decided_units(scope, aliases, topics).join(emitted.select(*UNIT), UNIT, "left_anti")
+        write_attempt(new, state_dir, "emitted", batch_id, attempt)
+        commit_attempt(s, state_dir, batch_id, attempt)
 
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(landing))
@@ -78,5 +81,5 @@ def incremental_signals(spark: SparkSession, landing: str, state_dir: str, alias
 
 def emitted_signals(spark: SparkSession, state_dir: str, topics=tuple(TOPICS)) -> DataFrame:
     """All units emitted by the stream so far."""
-    out = read_parts(spark, f"{state_dir}/emitted", EMITTED_SCHEMA)
+    out = read_committed(spark, state_dir, "emitted", EMITTED_SCHEMA)
     return out.select(*UNIT, *[metric_column(t) for t in topics])

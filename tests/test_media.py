@@ -4,7 +4,7 @@ import json
 from pyspark.sql import functions as F
 
 from regionrisk.operators import ingest_runs, media
-from regionrisk.sources.store import committed
+from regionrisk.sources.store import committed_batches
 
 RESP = ("country string, week date, window_days int, topic string, candidate_rank int, http_status int, "
         "content_type string, body string, fetched_at timestamp")
@@ -85,7 +85,7 @@ def test_ingest_run_resumes_without_duplicates(spark, tmp_dir):
     first = ingest_runs.media_ingest_run(state, units, responses, topics, limit=2).collect()
     got = {r.country: (r.gdelt_violence_count_30d, r.gdelt_protest_count_30d) for r in first}
     assert got == {"A": (0, 0), "B": (1, 0)}
-    assert committed(spark, f"{tmp_dir}/state/runs/1/commit")
+    assert committed_batches(spark, f"{tmp_dir}/state") == [1]
     # A second run sees A and B done; C lacks two topics and stays pending.
     second = ingest_runs.media_ingest_run(state, units, responses, topics, limit=2)
     assert second.count() == 0
@@ -109,3 +109,21 @@ def test_drain_reports_runs(spark, tmp_dir):
     runs = {r.country: r.run for r in out.collect()}
     assert runs == {"K0": 1, "K1": 1, "K2": 2, "K3": 2, "K4": 3}
     assert state.signal_log().select(F.countDistinct("seq")).first()[0] == 5
+
+
+def test_uncommitted_attempt_is_ignored(spark, tmp_dir):
+    from regionrisk.sources.store import write_attempt
+    ok = json.dumps({"timeline": [{"value": 2}]})
+    units = spark.createDataFrame([("A", W, 30)], "country string, week date, window_days int")
+    responses = spark.createDataFrame([resp("A", t, 0, 200, "application/json", ok) for t in media.TOPICS], RESP)
+    topics = spark.createDataFrame([(t, [t]) for t in media.TOPICS], "topic string, terms array<string>")
+    state = ingest_runs.MediaIngestState(spark, f"{tmp_dir}/s", spark.createDataFrame([], ingest_runs.SIGNAL_LOG_SCHEMA),
+                                         spark.createDataFrame([], ingest_runs.DONE_SCHEMA),
+                                         spark.createDataFrame([], ingest_runs.CACHE_SCHEMA))
+    # A run that stopped after writing its output but before committing.
+    half = spark.createDataFrame([(1, "A", W, 30, 2, 2, 2, T)], ingest_runs.OUTPUT_SCHEMA)
+    write_attempt(half, state.root, "output", 1, "0stopped")
+    assert state.done().count() == 0 and state.next_run() == 1
+    out = ingest_runs.media_ingest_run(state, units, responses, topics).collect()
+    assert len(out) == 1 and state.signal_log().count() == 1 and state.next_run() == 2
+    assert ingest_runs.media_ingest_run(state, units, responses, topics).count() == 0
