@@ -97,3 +97,16 @@ def zero_if_missing(c: str | Column) -> Column:
     """A numeric column with null and NaN as 0.0, as DOUBLE."""
     v = _col(c).cast("double")
     return F.coalesce(F.nanvl(v, F.lit(None).cast("double")), F.lit(0.0))
+
+
+def normalize_key(c: str | Column, mode: str = "strip") -> Column:
+    """Key normalisation: 'strip', 'collapse' (strip, single inner spaces), 'upper' or 'lower' (stripped)."""
+    if mode == "strip":
+        return strip(c)
+    if mode == "collapse":
+        return collapse(c)
+    if mode == "upper":
+        return F.upper(strip(c))
+    if mode == "lower":
+        return F.lower(strip(c))
+    raise ValueError(f"unknown key mode {mode!r}")

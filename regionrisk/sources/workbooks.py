@@ -239,3 +239,38 @@ SELECT folder, name, length,
        CASE WHEN after AND row_number() OVER (PARTITION BY name, length, after ORDER BY pos) = 1 THEN 'new' ELSE 'skipped' END AS status
 FROM g
 """
+
+
+def conform_columns(df: DataFrame, required=tuple(REQUIRED_COLUMNS), on_missing: str = "raise") -> DataFrame | None:
+    """Strip and lower-case the column names, then project ``required`` in order.
+
+    ``on_missing='raise'`` names the missing columns in the error; ``'skip'``
+    returns None so the caller can leave the source out; ``'null'`` adds them as
+    null text columns.
+    """
+    renamed = df.toDF(*[c.strip().lower() for c in df.columns])
+    missing = [c for c in required if c not in renamed.columns]
+    if missing:
+        if on_missing == "skip":
+            return None
+        if on_missing == "raise":
+            raise ValueError(f"missing required columns: {', '.join(missing)}")
+        for c in missing:
+            renamed = renamed.withColumn(c, F.lit(None).cast("string"))
+    return renamed.select(*required)
+
+
+def union_sources(frames: list[DataFrame], required=tuple(REQUIRED_COLUMNS)) -> DataFrame:
+    """UNION ALL by column name of the sources that have every required column, week parsed.
+
+    Sources lacking a column are left out; with none left the call fails.
+    """
+    kept = [f for f in (conform_columns(x, required, "skip") for x in frames) if f is not None]
+    if not kept:
+        raise ValueError("no source has all required columns")
+    out = kept[0]
+    for f in kept[1:]:
+        out = out.unionByName(f)
+    if "week" in out.columns:
+        out = out.withColumn("week", parse_week(F.col("week"))).where(F.col("week").isNotNull())
+    return out
