@@ -45,10 +45,12 @@ def sync_new_workbooks(listing: DataFrame, source_folders=("downloads", "staging
     distinct length is copied.  Groups are per file name, so the work is a
     window over a handful of rows per name.
     """
-    raw = listing.where(F.col("folder") == target_folder).select(
+    # Rows equal in (folder, name) are copies of one file entry.
+    files = listing.dropDuplicates(["folder", "name"])
+    raw = files.where(F.col("folder") == target_folder).select(
         F.col("name"), F.col("length").alias("raw_length")
     )
-    cands = listing.where(
+    cands = files.where(
         F.col("folder").isin(list(source_folders)) & F.col("name").rlike(SNAPSHOT_NAME_RE)
     ).select("folder", "name", "length")
     c = cands.join(raw, "name", "left")
@@ -81,7 +83,7 @@ def apply_sync(listing: DataFrame, sync: DataFrame, target_folder: str = "raw")
     """The listing after copying: each name's last 'new' candidate becomes its raw entry."""
     copied = sync.where(F.col("status") == "new")
     last = copied.groupBy("name").agg(F.max_by(F.struct("folder", "length"), "folder").alias("c"))
-    src = listing.join(copied.select("folder", "name"), ["folder", "name"], "left_semi")
+    src = listing.dropDuplicates(["folder", "name"]).join(copied.select("folder", "name"), ["folder", "name"], "left_semi")
     src = src.join(last.select("name", F.col("c.folder").alias("folder")), ["folder", "name"], "left_semi")
     new_raw = src.withColumn("folder", F.lit(target_folder))
     kept = listing.join(
@@ -99,7 +101,7 @@ def latest_snapshots(listing: DataFrame, folder: str = "raw") -> DataFrame:
     no name fits the snapshot pattern is every '.xlsx' file a candidate, keyed by
     its stem.
     """
-    files = listing.where(F.col("folder") == folder).select("name")
+    files = listing.where(F.col("folder") == folder).select("name").distinct()
     has_snapshots = files.where(F.col("name").rlike(SNAPSHOT_NAME_RE)).exists()
     is_snapshot = F.col("name").rlike(SNAPSHOT_NAME_RE)
     cands = files.where(F.when(has_snapshots, is_snapshot).otherwise(F.col("name").rlike(XLSX_NAME_RE)))
@@ -126,7 +128,7 @@ def workbook_schema_check(listing: DataFrame, chosen: DataFrame, folder: str = "
     Header cells are stripped and lower-cased; extra columns are ignored.  A null
     header misses every required column.
     """
-    headers = listing.where(F.col("folder") == folder).select("name", "header")
+    headers = listing.where(F.col("folder") == folder).select("name", "header").dropDuplicates(["name"])
     req = F.array(*[F.lit(c) for c in required])
     norm = F.transform("header", lambda h: F.lower(strip(h)))
     missing = F.when(
