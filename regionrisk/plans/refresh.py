@@ -90,3 +90,23 @@ def weekly_risk_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     save(maps.risk_layers(markers), "map_layers")
     rows = [(name, path, spark.read.parquet(path).count()) for name, path in written]
     return spark.createDataFrame(rows, "table STRING, path STRING, rows BIGINT")
+
+
+def main(argv: list[str] | None = None) -> None:
+    """Command line: ``python -m regionrisk.plans.refresh DATA_DIR OUT_DIR [--rounds N]``."""
+    import argparse
+
+    from regionrisk.session import local_session
+
+    ap = argparse.ArgumentParser(description="Run the weekly risk refresh over a folder of input tables.")
+    ap.add_argument("data_dir")
+    ap.add_argument("out_dir")
+    ap.add_argument("--rounds", type=int, default=models.BOOST_ROUNDS)
+    ap.add_argument("--cores", type=int, default=8)
+    args = ap.parse_args(argv)
+    spark = SparkSession.getActiveSession() or local_session(cores=args.cores)
+    weekly_risk_refresh(spark, args.data_dir, args.out_dir, rounds=args.rounds).show(truncate=False)
+
+
+if __name__ == "__main__":
+    main()
