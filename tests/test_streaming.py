@@ -45,3 +45,25 @@ def test_streaming_topic_counts_equal_batch(spark, sf01, tmp_dir):
     want = articles.topic_counts(arts, units, topics, aliases)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert os.path.isdir(f"{tmp_dir}/st/checkpoint")
+
+
+def test_streaming_topic_counts_restart_with_late_and_repeated_articles(spark, tmp_dir):
+    import datetime as dt
+    units = spark.createDataFrame([("Velmora", dt.date(2025, 12, 27), 30)], "country string, week date, window_days int")
+    topics = spark.createDataFrame([("violence", ["raid"]), ("protest", ["march"]), ("rebellion", ["uprising"])],
+                                   "topic string, terms array<string>")
+    aliases = spark.createDataFrame([], "country string, candidate_rank int, terms array<string>")
+    schema = "article_id bigint, published_at timestamp, source string, title string, text string"
+    # Invented article texts for the test.
+    first = spark.createDataFrame([(1, dt.datetime(2025, 12, 20), "s", "t", "Velmora raid")], schema)
+    first.coalesce(1).write.parquet(f"{tmp_dir}/land/a")
+    state = f"{tmp_dir}/state"
+    got = stream_articles.streaming_topic_counts(spark, f"{tmp_dir}/land/*", state, units, topics, aliases)
+    assert {r.topic: r.article_count for r in got.collect()}["violence"] == 1
+    # After a restart: a repeat of article 1 and an article published weeks before it.
+    later = spark.createDataFrame([(1, dt.datetime(2025, 12, 20), "s", "t", "Velmora raid"),
+                                   (2, dt.datetime(2025, 11, 28), "s", "t", "Velmora: a raid and a march")], schema)
+    later.coalesce(1).write.parquet(f"{tmp_dir}/land/b")
+    got = stream_articles.streaming_topic_counts(spark, f"{tmp_dir}/land/*", state, units, topics, aliases)
+    counts = {r.topic: r.article_count for r in got.collect()}
+    assert counts == {"violence": 2, "protest": 1, "rebellion": 0}
