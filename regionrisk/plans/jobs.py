@@ -241,9 +241,14 @@ def scoring_features(spark, data_dir):
     return features.scoring_features(_merged(spark, data_dir))
 
 
+# Tables the severity model's training rows are derived from.
+_MODEL_INPUTS = ["conflict_rows", "workbook_files", "signal_rows", "country_renames"]
+
+
 def _bundle_root(spark, data_dir, rounds: int) -> str:
-    """Shared folder of bundles for one data folder and model setting, trained once and reused."""
-    tag = hashlib.sha1(f"{data_dir}|{rounds}|{models.BOOST_RATE}|{models.BOOST_DEPTH}|{models.SEED}".encode())
+    """Shared folder of bundles for one set of input files and model setting, trained once and reused."""
+    files = store.fingerprint(spark, [f"{data_dir.rstrip('/')}/{t}.parquet" for t in _MODEL_INPUTS])
+    tag = hashlib.sha1(f"{files}|{rounds}|{models.BOOST_RATE}|{models.BOOST_DEPTH}|{models.SEED}".encode())
     return f"{checkpoint_root(spark)}/severity-bundle-{tag.hexdigest()[:16]}"
 
 

@@ -34,6 +34,24 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in (found or []))
 
 
+def fingerprint(spark: SparkSession, paths: list[str]) -> str:
+    """Sizes and modification times of every file under ``paths``: a cheap identity of input data."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    parts = []
+    for path in paths:
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(conf)
+        if not fs.exists(p):
+            parts.append(f"{path}:missing")
+            continue
+        it = fs.listFiles(p, True)
+        while it.hasNext():
+            st = it.next()
+            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
+    return "|".join(sorted(parts))
+
+
 def committed(spark: SparkSession, path: str) -> bool:
     """Whether a Spark write to ``path`` finished (its _SUCCESS marker exists)."""
     return path_exists(spark, f"{path}/_SUCCESS")
