@@ -8,7 +8,6 @@ per-region offsets computed with distributed running sums.
 from __future__ import annotations
 
 import logging
-import math
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionrisk.operators import (
-    articles, cleaning, dashboard, evaluation, features, ingest_runs, maps, media, models, panel, reports, signals,
+    articles, cleaning, dashboard, features, ingest_runs, maps, media, models, panel, reports, signals,
 )
 from regionrisk.session import checkpoint_root, fresh_state_dir
 from regionrisk.sources import store, workbooks
