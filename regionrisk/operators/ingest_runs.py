@@ -107,3 +107,22 @@ def drain_media_backlog(state: MediaIngestState, units: DataFrame, responses: Da
             break
     outs = state.outputs().where(F.col("run") >= first)
     return outs.select(*UNIT, *[metric_column(t) for t in topics], (F.col("run") - first + 1).cast("int").alias("run"))
+
+
+def record_signals(state: MediaIngestState, wide: DataFrame, topics=tuple(TOPICS)) -> DataFrame:
+    """Append wide signal rows from another route (e.g. article counts) to the log as one committed run.
+
+    Units already done are skipped, so recording the same rows again appends nothing.
+    """
+    spark, n, attempt = state.spark, state.next_run(), new_attempt()
+    new = wide.select(*UNIT, *[metric_column(t) for t in topics]).join(state.done().select(*UNIT), UNIT, "left_anti")
+    last_seq = state.signal_log().select(F.coalesce(F.max("seq"), F.lit(0))).scalar()
+    out = new.select(
+        (last_seq + F.row_number().over(Window.orderBy("week", "country"))).cast("bigint").alias("seq"), *UNIT,
+        *[metric_column(t) for t in topics], F.current_timestamp().alias("done_at"),
+    )
+    write_attempt(out, state.root, "output", n, attempt)
+    write_attempt(spark.createDataFrame([], FRESH_SCHEMA), state.root, "fresh", n, attempt)
+    commit_attempt(spark, state.root, n, attempt)
+    return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{state.root}/output/batch={n}/attempt={attempt}").select(
+        *UNIT, *[metric_column(t) for t in topics])

@@ -5,9 +5,10 @@ rerun from stored tables and lineage never spans the whole refresh.  Outputs
 land below ``out_dir``:
 
 ``listing``, ``raw``, ``clean``, ``panel``, ``media`` (ingest state),
-``merged``, ``bundle``, ``holdout_predictions``, ``feature_importance``,
-``forecast``, ``reports/{series,latest,latest_jsonl,demo_series,demo_latest}``
-and ``map_layers``.
+``merged``, ``model_table``, ``bundle``, ``holdout_predictions``,
+``feature_importance``, ``metrics/{classification_report,confusion_matrix,
+threshold_sweep,curves}``, ``forecast``,
+``reports/{series,latest,latest_jsonl,demo_series,demo_latest}`` and ``map_layers``.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionrisk.operators import (
-    cleaning, features, ingest_runs, maps, media, models, panel, reports, signals,
+    articles, cleaning, evaluation, features, ingest_runs, maps, media, models, panel, reports, signals,
 )
 from regionrisk.session import fresh_state_dir
 from regionrisk.sources import workbooks
@@ -29,8 +30,13 @@ log = logging.getLogger(__name__)
 
 
 def weekly_risk_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                        rounds: int = models.BOOST_ROUNDS) -> DataFrame:
-    """Run the refresh over the tables of ``data_dir``; return one row per written table with its row count."""
+                        rounds: int = models.BOOST_ROUNDS, media_route: str = "responses") -> DataFrame:
+    """Run the refresh over the tables of ``data_dir``; return one row per written table with its row count.
+
+    ``media_route`` chooses where new media counts come from: landed API
+    responses ('responses', one capped ingest run) or article topic counts
+    ('articles').
+    """
     out = (out_dir or fresh_state_dir(spark, "weekly-refresh")).rstrip("/")
     def t(name: str) -> DataFrame:
         return read_table(spark, data_dir, name)
@@ -59,7 +65,11 @@ def weekly_risk_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     # 5 media: one capped ingest run over the pending units.
     state = ingest_runs.MediaIngestState(spark, f"{out}/media", t("signal_rows"), t("work_done"), t("count_cache"))
     units = media.signal_work_units(pnl)
-    ingest_runs.media_ingest_run(state, units, t("media_responses"), t("topic_terms"))
+    if media_route == "articles":
+        counts = articles.topic_counts(t("articles"), units, t("topic_terms"), t("country_aliases"))
+        ingest_runs.record_signals(state, articles.signals_from_articles(counts))
+    else:
+        ingest_runs.media_ingest_run(state, units, t("media_responses"), t("topic_terms"))
     # 6 merge with the updated signal log.
     renames = t("country_renames")
     latest = signals.signals_latest(signals.normalise_signal_rows(state.signal_log(), renames))
@@ -67,11 +77,22 @@ def weekly_risk_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     signals.missing_by_country(merged).show(truncate=False)
     # 7 train on earlier weeks, evaluate on later ones.
     feats = features.model_features(merged)
-    tab = feats.join(features.week_split(feats), features.KEYS)
+    tab = save(feats.join(features.week_split(feats), features.KEYS), "model_table")
+    for r in features.split_report(tab).collect():
+        log.info("%s: %s weeks (%s to %s), %s rows", r["split"], r["weeks"], r["first_week"], r["last_week"], r["rows"])
     bundle = models.train_boosted(tab.where(F.col("split") == "train"), rounds=rounds)
     models.save_bundle(bundle, f"{out}/bundle")
-    save(models.holdout_predictions(bundle, tab.where(F.col("split") == "test")), "holdout_predictions")
+    hold = save(models.holdout_predictions(bundle, tab.where(F.col("split") == "test")), "holdout_predictions")
     save(models.feature_importance(spark, f"{out}/bundle"), "feature_importance")
+    scored = hold.select(F.col("severity_band_next_week").alias("actual"), F.col("predicted_severity").alias("predicted"),
+                         F.col("high_risk_probability").alias("score"))
+    save(evaluation.classification_report(scored), "metrics/classification_report").show(truncate=False)
+    save(evaluation.confusion_matrix(scored), "metrics/confusion_matrix").show()
+    save(evaluation.threshold_sweep(scored), "metrics/threshold_sweep").show()
+    curves = spark.range(1).select(
+        evaluation.roc_auc(scored).select("roc_auc").scalar().alias("roc_auc"),
+        evaluation.average_precision(scored).select("average_precision").scalar().alias("average_precision"))
+    save(curves, "metrics/curves").show()
     # 8 forecast the newest week (warn when the merged table lags the panel).
     fresh = signals.signal_freshness(pnl, merged).first()
     if fresh["merged_is_behind"]:

@@ -127,3 +127,16 @@ def test_uncommitted_attempt_is_ignored(spark, tmp_dir):
     out = ingest_runs.media_ingest_run(state, units, responses, topics).collect()
     assert len(out) == 1 and state.signal_log().count() == 1 and state.next_run() == 2
     assert ingest_runs.media_ingest_run(state, units, responses, topics).count() == 0
+
+
+def test_record_signals_appends_once(spark, tmp_dir):
+    wide = spark.createDataFrame([("A", W, 30, 1, 2, 3)], "country string, week date, window_days int, "
+                                 "gdelt_violence_count_30d bigint, gdelt_protest_count_30d bigint, "
+                                 "gdelt_rebellion_count_30d bigint")
+    state = ingest_runs.MediaIngestState(spark, f"{tmp_dir}/s", spark.createDataFrame([], ingest_runs.SIGNAL_LOG_SCHEMA),
+                                         spark.createDataFrame([], ingest_runs.DONE_SCHEMA),
+                                         spark.createDataFrame([], ingest_runs.CACHE_SCHEMA))
+    assert ingest_runs.record_signals(state, wide).count() == 1
+    assert ingest_runs.record_signals(state, wide).count() == 0
+    log = state.signal_log().collect()
+    assert len(log) == 1 and log[0].gdelt_rebellion_count_30d == "3" and log[0].week == "2025-12-27"
