@@ -132,3 +132,49 @@ def with_class_weights(train: DataFrame, label: str = "label", weight_col: str =
     """Training rows with their balanced class weight (at most one row per class is broadcast)."""
     w = class_weights(train, label).select(F.col("label").alias("_l"), F.col("weight").alias(weight_col))
     return train.join(F.broadcast(w), F.col(label).cast("int") == F.col("_l")).drop("_l")
+
+
+# Reference statements in DuckDB SQL over a merged relation named ``merged``.
+_SQL_FEATURES = """
+  coalesce(total_events, 0)::DOUBLE AS total_events, coalesce(total_fatalities, 0)::DOUBLE AS total_fatalities,
+  coalesce(population_exposure, 0)::DOUBLE AS population_exposure, coalesce(events_4w_sum, 0)::DOUBLE AS events_4w_sum,
+  coalesce(fatalities_4w_sum, 0)::DOUBLE AS fatalities_4w_sum,
+  coalesce(gdelt_violence_count_30d, 0)::DOUBLE AS gdelt_violence_count_30d,
+  coalesce(gdelt_protest_count_30d, 0)::DOUBLE AS gdelt_protest_count_30d,
+  coalesce(gdelt_rebellion_count_30d, 0)::DOUBLE AS gdelt_rebellion_count_30d,
+  coalesce(total_fatalities, 0) / (coalesce(total_events, 0) + 1) AS fatalities_per_event,
+  CASE WHEN coalesce(population_exposure, 0) = 0 THEN 0.0
+       ELSE coalesce(total_fatalities, 0) / population_exposure END AS violence_per_capita,
+  coalesce(total_events, 0) * coalesce(gdelt_violence_count_30d, 0)::DOUBLE AS events_x_gdelt
+"""
+
+MODEL_FEATURES_SQL = f"""
+SELECT country, admin1, week, {_SQL_FEATURES}, severity_band_next_week::INT AS label
+FROM merged WHERE week IS NOT NULL AND severity_band_next_week IS NOT NULL
+"""
+
+SCORING_FEATURES_SQL = f"""
+SELECT country, admin1, week, {_SQL_FEATURES} FROM merged WHERE week = (SELECT max(week) FROM merged)
+"""
+
+WEEK_SPLIT_SQL = f"""
+WITH f AS ({MODEL_FEATURES_SQL}),
+w AS (SELECT week, row_number() OVER (ORDER BY week) AS i FROM (SELECT DISTINCT week FROM f)),
+n AS (SELECT count(*) AS n FROM w)
+SELECT f.country, f.admin1, f.week,
+       CASE WHEN w.i <= greatest(1, floor(n.n * 0.8)) THEN 'train' ELSE 'test' END AS split
+FROM f JOIN w USING (week), n
+"""
+
+POSITION_SPLIT_SQL = """
+WITH l AS (SELECT country, admin1, week FROM merged WHERE severity_band_next_week IS NOT NULL),
+r AS (SELECT *, row_number() OVER (ORDER BY country, admin1, week) AS pos, count(*) OVER () AS n FROM l)
+SELECT country, admin1, week, CASE WHEN pos <= floor(0.8 * n) THEN 'train' ELSE 'test' END AS split FROM r
+"""
+
+CLASS_WEIGHTS_SQL = f"""
+WITH f AS ({MODEL_FEATURES_SQL}), s AS ({WEEK_SPLIT_SQL}),
+t AS (SELECT f.label FROM f JOIN s USING (country, admin1, week) WHERE s.split = 'train'),
+c AS (SELECT label, count(*) AS rows FROM t GROUP BY label)
+SELECT label, rows, (SELECT count(*) FROM t) / ((SELECT count(*) FROM c) * rows)::DOUBLE AS weight FROM c
+"""

@@ -175,3 +175,29 @@ def processable_counts(counts: DataFrame, topics=tuple(TOPICS)) -> DataFrame:
     """Wide rows of units whose every topic has a count; units with a missing topic stay pending."""
     ok = counts.groupBy(*UNIT).agg(F.count_if(F.col("source") == "missing").alias("_miss")).where("_miss = 0")
     return pivot_counts(counts.join(ok.select(*UNIT), UNIT, "left_semi"), topics=topics)
+
+
+# Reference statements in DuckDB SQL over a panel relation named ``panel`` and ``work_done``.
+_SQL_WS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
+_SQL_COLLAPSE = (f"regexp_replace(regexp_replace(country, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g'), "
+                 f"'{_SQL_WS}+', ' ', 'g')")
+
+SIGNAL_WORK_UNITS_SQL = f"""
+WITH u AS (
+  SELECT DISTINCT {_SQL_COLLAPSE} AS country, week FROM panel
+  WHERE week IN (SELECT DISTINCT week FROM panel ORDER BY week DESC LIMIT 8)
+)
+SELECT country, week, 30 AS window_days,
+       strftime(week - INTERVAL 30 DAY, '%Y%m%d%H%M%S') AS window_start,
+       strftime(week::TIMESTAMP, '%Y%m%d%H%M%S') AS window_end,
+       country || '|' || strftime(week, '%Y-%m-%d') || '|30d' AS unit_key
+FROM u
+"""
+
+PENDING_WORK_UNITS_SQL = f"""
+WITH u AS ({SIGNAL_WORK_UNITS_SQL}),
+p AS (SELECT * FROM u WHERE NOT EXISTS (
+        SELECT 1 FROM work_done d WHERE d.country = u.country AND d.week = u.week AND d.window_days = u.window_days))
+SELECT country, week, window_days, unit_key, (row_number() OVER (ORDER BY week, country))::INT AS position
+FROM p ORDER BY week, country LIMIT 500
+"""

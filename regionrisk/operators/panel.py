@@ -147,3 +147,21 @@ SELECT country, admin1, week, total_events, total_fatalities, population_exposur
          AS severity_band_next_week
 FROM l
 """
+
+PANEL_SUMMARY_SQL = """
+SELECT count(*) AS rows, min(week) AS first_week, max(week) AS last_week,
+       count(*) FILTER (WHERE week = (SELECT max(week) FROM panel)) AS newest_week_rows,
+       count(*) FILTER (WHERE week = (SELECT max(week) FROM panel) AND fatalities_next_week IS NULL)
+         AS newest_week_missing_targets,
+       count(*) FILTER (WHERE week = (SELECT max(week) FROM panel) AND centroid_latitude IS NOT NULL)
+         AS newest_week_located
+FROM panel
+"""
+
+WEEK_INDEX_SQL = """
+SELECT week, (row_number() OVER (ORDER BY week))::INT AS week_index FROM (SELECT DISTINCT week FROM panel)
+"""
+
+LAST_N_WEEKS_SQL = """
+SELECT * FROM panel WHERE week IN (SELECT DISTINCT week FROM panel ORDER BY week DESC LIMIT 8)
+"""

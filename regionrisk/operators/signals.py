@@ -215,3 +215,19 @@ SELECT severity_band_next_week::INT AS band,
        ['none','low','medium','high'][severity_band_next_week + 1] AS label, count(*) AS rows
 FROM m WHERE severity_band_next_week IS NOT NULL GROUP BY 1, 2 ORDER BY 1
 """
+
+MERGE_SUMMARY_SQL = f"""
+WITH sl AS ({SIGNALS_LATEST_SQL}), m AS ({MERGE_SIGNALS_SQL})
+SELECT (SELECT count(*) FROM panel) AS panel_rows,
+       (SELECT count(*) FROM panel WHERE week IN (SELECT week FROM sl)) AS panel_rows_in_signal_weeks,
+       (SELECT count(*) FROM signal_rows) AS signal_rows_raw,
+       (SELECT count(*) FROM sl) AS signal_rows_deduped,
+       (SELECT count(*) FROM m) AS merged_rows,
+       (SELECT count(DISTINCT week) FROM sl) AS signal_weeks
+"""
+
+SIGNAL_FRESHNESS_SQL = f"""
+WITH m AS ({MERGE_SIGNALS_SQL}),
+x AS (SELECT (SELECT max(week) FROM panel) AS p, (SELECT max(week) FROM m) AS q)
+SELECT p AS panel_newest_week, q AS merged_newest_week, (p - q)::INT AS lag_days, (p - q) > 0 AS merged_is_behind FROM x
+"""

@@ -7,7 +7,7 @@ Tests compare the Spark jobs with these statements.
 
 from __future__ import annotations
 
-from regionrisk.operators import cleaning, dashboard, panel, reports, signals
+from regionrisk.operators import cleaning, dashboard, features, media, panel, reports, signals
 from regionrisk.sources import workbooks
 
 _RAW = f"raw_rows AS ({workbooks.INGEST_LATEST_WORKBOOKS_SQL})"
@@ -49,6 +49,19 @@ DASHBOARD_MARKERS = _with([_RAW, _CLEAN, _PANEL, _MERGED, _REPORT], dashboard.DA
 TOP_RISKS = _with([_RAW, _CLEAN, _PANEL, _MERGED, _REPORT], dashboard.TOP_RISKS_SQL)
 REGION_LOOKUP = _with([_RAW, _CLEAN, _PANEL, _MERGED, _REPORT], dashboard.REGION_LOOKUP_SQL)
 
+PANEL_SUMMARY = _with([_RAW, _CLEAN, _PANEL], panel.PANEL_SUMMARY_SQL)
+WEEK_INDEX = _with([_RAW, _CLEAN, _PANEL], panel.WEEK_INDEX_SQL)
+LAST_N_WEEKS = _with([_RAW, _CLEAN, _PANEL], panel.LAST_N_WEEKS_SQL)
+SIGNAL_WORK_UNITS = _with([_RAW, _CLEAN, _PANEL], media.SIGNAL_WORK_UNITS_SQL)
+PENDING_WORK_UNITS = _with([_RAW, _CLEAN, _PANEL], media.PENDING_WORK_UNITS_SQL)
+MERGE_SUMMARY = _with([_RAW, _CLEAN, _PANEL], signals.MERGE_SUMMARY_SQL)
+SIGNAL_FRESHNESS = _with([_RAW, _CLEAN, _PANEL], signals.SIGNAL_FRESHNESS_SQL)
+MODEL_FEATURES = _with([_RAW, _CLEAN, _PANEL, _MERGED], features.MODEL_FEATURES_SQL)
+SCORING_FEATURES = _with([_RAW, _CLEAN, _PANEL, _MERGED], features.SCORING_FEATURES_SQL)
+WEEK_SPLIT = _with([_RAW, _CLEAN, _PANEL, _MERGED], features.WEEK_SPLIT_SQL)
+POSITION_SPLIT = _with([_RAW, _CLEAN, _PANEL, _MERGED], features.POSITION_SPLIT_SQL)
+CLASS_WEIGHTS = _with([_RAW, _CLEAN, _PANEL, _MERGED], features.CLASS_WEIGHTS_SQL)
+
 # Query name -> statement, for every query with a reference statement.
 BY_QUERY = {
     "sync_new_workbooks": SYNC_NEW_WORKBOOKS,
@@ -78,4 +91,16 @@ BY_QUERY = {
     "dashboard_markers": DASHBOARD_MARKERS,
     "top_risks": TOP_RISKS,
     "region_lookup": REGION_LOOKUP,
+    "panel_summary": PANEL_SUMMARY,
+    "week_index": WEEK_INDEX,
+    "last_n_weeks": LAST_N_WEEKS,
+    "signal_work_units": SIGNAL_WORK_UNITS,
+    "pending_work_units": PENDING_WORK_UNITS,
+    "merge_summary": MERGE_SUMMARY,
+    "signal_freshness": SIGNAL_FRESHNESS,
+    "model_features": MODEL_FEATURES,
+    "scoring_features": SCORING_FEATURES,
+    "week_split": WEEK_SPLIT,
+    "position_split": POSITION_SPLIT,
+    "class_weights": CLASS_WEIGHTS,
 }
