@@ -201,3 +201,57 @@ p AS (SELECT * FROM u WHERE NOT EXISTS (
 SELECT country, week, window_days, unit_key, (row_number() OVER (ORDER BY week, country))::INT AS position
 FROM p ORDER BY week, country LIMIT 500
 """
+
+
+# Reference statements in DuckDB SQL over ``media_responses``: point values as
+# Python's int() reads them, then the candidate decision per unit and topic.
+TIMELINE_TOTALS_SQL = r"""
+WITH c AS (SELECT DISTINCT ON (country, week, window_days, topic, candidate_rank) * FROM media_responses),
+v AS (SELECT *, body::JSON AS j FROM c WHERE json_valid(body)),
+t AS (SELECT *, CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.timeline') = 'ARRAY'
+                     THEN json_extract(j, '$.timeline') END AS tl FROM v),
+p AS (SELECT *, CASE WHEN json_type(tl, '$[0]') = 'OBJECT' AND json_extract(tl, '$[0].data') IS NOT NULL
+                     THEN json_extract(tl, '$[*].data[*]') ELSE json_extract(tl, '$[*]') END AS pts FROM t)
+SELECT country, week, window_days, topic, candidate_rank,
+       coalesce(list_sum(list_transform(pts, lambda q:
+         CASE json_type(json_extract(q, '$.value'))
+           WHEN 'BIGINT' THEN json_extract(q, '$.value')::BIGINT
+           WHEN 'UBIGINT' THEN json_extract(q, '$.value')::BIGINT
+           WHEN 'DOUBLE' THEN trunc(json_extract(q, '$.value')::DOUBLE)::BIGINT
+           WHEN 'BOOLEAN' THEN CASE WHEN json_extract(q, '$.value')::BOOLEAN THEN 1 ELSE 0 END
+           WHEN 'VARCHAR' THEN CASE WHEN regexp_full_match(json_extract_string(q, '$.value'), '\s*[+-]?[0-9]+\s*')
+                                    THEN trim(json_extract_string(q, '$.value'))::BIGINT ELSE 0 END
+           ELSE 0 END)), 0)::BIGINT AS timeline_total
+FROM p
+"""
+
+RESOLVE_RESPONSES_SQL = r"""
+WITH tt AS (""" + TIMELINE_TOTALS_SQL + r"""),
+c AS (SELECT DISTINCT ON (country, week, window_days, topic, candidate_rank) * FROM media_responses),
+k AS (
+  SELECT c.country, c.week, c.window_days, c.topic, c.candidate_rank,
+         coalesce(c.http_status BETWEEN 200 AND 399, false) AS ok,
+         coalesce(contains(lower(c.content_type), 'json'), false) AS is_json,
+         lower(trim(replace(replace(substr(coalesce(c.body, ''), 1, 240), chr(10), ' '), chr(13), ' '))) AS head,
+         coalesce(json_valid(c.body), false) AS valid, tt.timeline_total
+  FROM c LEFT JOIN tt USING (country, week, window_days, topic, candidate_rank)
+),
+s AS (
+  SELECT *, ok AND NOT is_json AND (contains(head, 'the specified phrase is too short')
+        OR contains(head, 'boolean or''s may only appear inside of a () clause')
+        OR contains(head, 'parentheses may only be used around or''d statements')
+        OR contains(head, 'query is invalid')) AS semantic,
+        ok AND is_json AND valid AS counted
+  FROM k
+)
+SELECT country, week, window_days, topic,
+       CASE WHEN bool_and(semantic) THEN 0
+            ELSE arg_min(CASE WHEN counted THEN timeline_total ELSE 0 END,
+                         CASE WHEN semantic THEN 1000000000 + candidate_rank ELSE candidate_rank END) END::BIGINT AS count,
+       CASE WHEN bool_and(semantic) THEN 'exhausted'
+            ELSE arg_min(CASE WHEN counted THEN 'counted' ELSE 'failed' END,
+                         CASE WHEN semantic THEN 1000000000 + candidate_rank ELSE candidate_rank END) END AS status,
+       CASE WHEN bool_and(semantic) THEN NULL
+            ELSE min(CASE WHEN NOT semantic THEN candidate_rank END) END::INT AS decided_rank
+FROM s GROUP BY country, week, window_days, topic
+"""

@@ -49,6 +49,8 @@ DASHBOARD_MARKERS = _with([_RAW, _CLEAN, _PANEL, _MERGED, _REPORT], dashboard.DA
 TOP_RISKS = _with([_RAW, _CLEAN, _PANEL, _MERGED, _REPORT], dashboard.TOP_RISKS_SQL)
 REGION_LOOKUP = _with([_RAW, _CLEAN, _PANEL, _MERGED, _REPORT], dashboard.REGION_LOOKUP_SQL)
 
+TIMELINE_TOTALS = media.TIMELINE_TOTALS_SQL
+RESOLVE_RESPONSES = media.RESOLVE_RESPONSES_SQL
 PANEL_SUMMARY = _with([_RAW, _CLEAN, _PANEL], panel.PANEL_SUMMARY_SQL)
 WEEK_INDEX = _with([_RAW, _CLEAN, _PANEL], panel.WEEK_INDEX_SQL)
 LAST_N_WEEKS = _with([_RAW, _CLEAN, _PANEL], panel.LAST_N_WEEKS_SQL)
@@ -103,4 +105,6 @@ BY_QUERY = {
     "week_split": WEEK_SPLIT,
     "position_split": POSITION_SPLIT,
     "class_weights": CLASS_WEIGHTS,
+    "timeline_totals": TIMELINE_TOTALS,
+    "resolve_responses": RESOLVE_RESPONSES,
 }

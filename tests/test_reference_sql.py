@@ -6,7 +6,7 @@ import pytest
 from regionrisk.plans import jobs, reference_sql
 from tests.frames import assert_same_rows
 
-TABLES = ["conflict_rows", "workbook_files", "signal_rows", "country_renames", "work_done"]
+TABLES = ["conflict_rows", "workbook_files", "signal_rows", "country_renames", "work_done", "media_responses"]
 
 
 @pytest.fixture(scope="module")
