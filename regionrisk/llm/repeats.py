@@ -139,7 +139,8 @@ def repeated_starts(texts: list[bytes], leads: np.ndarray, copies: np.ndarray, s
 def repeated(documents: DataFrame, span: int) -> DataFrame:
     """(key, runs) of each document (key, text) that has repeated strings; runs has start and starts of each run of them."""
     found = saved(pieces(documents, span), "pieces")
-    common = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Written on its own: the join can then split an anchor that a large part of all pieces share.
+    common = saved(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "common-anchors")
     suspects = saved(found.join(common, "anchor", "left_semi"), "suspects")
     # One piece stands for all with the same text.
     distinct = suspects.groupBy("anchor", "digest").agg(F.min(F.struct("key", "start", "starts", "lead")).alias("at"), F.count("*").alias("copies"))
