@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from regionrisk.session import materialised
+
 
 def running_sums(df: DataFrame, order_cols: list[str], sum_cols: list[str], descending: bool = False,
                  n_ranges: int | None = None) -> DataFrame:
@@ -24,6 +26,8 @@ def running_sums(df: DataFrame, order_cols: list[str], sum_cols: list[str], desc
     n = n_ranges or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     keys = [F.col(c).desc() if descending else F.col(c).asc() for c in order_cols]
     ranged = df.repartitionByRange(n, *keys).withColumn("_range", F.spark_partition_id())
+    # Range boundaries are sampled anew by each pass, so both passes must read the same rows.
+    ranged = materialised(ranged)
     totals = ranged.groupBy("_range").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(

@@ -76,7 +76,7 @@ def media_ingest_run(state: MediaIngestState, units: DataFrame, responses: DataF
     """
     spark, n, attempt = state.spark, state.next_run(), new_attempt()
     pending = pending_work_units(units, state.done(), limit)
-    counts = reuse_cached_counts(pending, topic_terms, state.cache(), resolve_responses(responses), topics)
+    counts = reuse_cached_counts(pending, topic_terms, state.cache(), resolve_responses(responses))
     wide = processable_counts(counts, topics)
     last_seq = state.signal_log().select(F.coalesce(F.max("seq"), F.lit(0))).scalar()
     now = F.current_timestamp()
@@ -95,16 +95,15 @@ def media_ingest_run(state: MediaIngestState, units: DataFrame, responses: DataF
 
 
 def drain_media_backlog(state: MediaIngestState, units: DataFrame, responses: DataFrame, topic_terms: DataFrame,
-                        limit: int = 500, topics=tuple(TOPICS), max_runs: int = 10_000) -> DataFrame:
+                        limit: int = 500, topics=tuple(TOPICS)) -> DataFrame:
     """Repeat capped runs until one processes nothing; rows of every run with their run number.
 
     Each run is a distributed job over written state; the driver only decides
     whether to start another run.
     """
     first = state.next_run()
-    for _ in range(max_runs):
-        if media_ingest_run(state, units, responses, topic_terms, limit, topics).isEmpty():
-            break
+    while not media_ingest_run(state, units, responses, topic_terms, limit, topics).isEmpty():
+        pass
     outs = state.outputs().where(F.col("run") >= first)
     return outs.select(*UNIT, *[metric_column(t) for t in topics], (F.col("run") - first + 1).cast("int").alias("run"))
 

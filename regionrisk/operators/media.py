@@ -36,10 +36,6 @@ def metric_column(topic: str, window_days: int = 30) -> str:
     return f"gdelt_{topic}_count_{window_days}d"
 
 
-def _utc_midnight(day):
-    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * F.lit(86400))
-
-
 def unit_key(country, week, window_days):
     """'country|YYYY-MM-DD|<days>d'."""
     return F.concat_ws("|", country, F.date_format(week, "yyyy-MM-dd"), F.concat(window_days.cast("string"), F.lit("d")))
@@ -56,8 +52,8 @@ def signal_work_units(panel: DataFrame, n_weeks: int = 8, window_days: int = 30)
     start = F.date_sub(F.col("week"), window_days)
     return u.select(
         "country", "week", F.lit(window_days).cast("int").alias("window_days"),
-        F.date_format(_utc_midnight(start), "yyyyMMddHHmmss").alias("window_start"),
-        F.date_format(_utc_midnight(F.col("week")), "yyyyMMddHHmmss").alias("window_end"),
+        F.date_format(start, "yyyyMMdd000000").alias("window_start"),
+        F.date_format(F.col("week"), "yyyyMMdd000000").alias("window_end"),
         unit_key(F.col("country"), F.col("week"), F.lit(window_days)).alias("unit_key"),
     )
 
@@ -77,7 +73,11 @@ def pending_work_units(units: DataFrame, done: DataFrame, limit: int = 500) -> D
 
 
 def _timeline_total(body):
-    v = F.try_parse_json(body)
+    # The parser stops after the first value, so text that only starts as JSON would pass.  Inside
+    # brackets of either kind it does not.
+    listed = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))), "$", "array<variant>")
+    named = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    v = F.when((F.size(listed) == 1) & named.isNotNull(), F.get(listed, 0))
     tl = F.try_variant_get(v, "$.timeline", "array<variant>")
     first_has_data = F.try_variant_get(F.get(tl, 0), "$.data", "variant").isNotNull()
     series_points = F.flatten(F.transform(
@@ -147,16 +147,16 @@ def resolve_responses(responses: DataFrame) -> DataFrame:
     return decide_counts(classify_candidates(responses))
 
 
-def with_topics(units: DataFrame, topic_terms: DataFrame, topics=tuple(TOPICS)) -> DataFrame:
-    """One row per unit and topic of ``topic_terms`` (topics limited to the known output topics)."""
-    exploded = units.select(*UNIT, F.explode(F.array(*[F.lit(t) for t in topics])).alias("topic"))
-    return exploded.join(F.broadcast(topic_terms.select("topic")), "topic", "left_semi").select(*TOPIC_KEY)
+def with_topics(units: DataFrame, topic_terms: DataFrame) -> DataFrame:
+    """One row per unit and topic of ``topic_terms``."""
+    topics = topic_terms.select(F.collect_set("topic")).scalar()
+    return units.select(*UNIT, F.explode(topics).alias("topic"))
 
 
-def reuse_cached_counts(pending: DataFrame, topic_terms: DataFrame, cache: DataFrame, resolved: DataFrame,
-                        topics=tuple(TOPICS)) -> DataFrame:
+def reuse_cached_counts(pending: DataFrame, topic_terms: DataFrame, cache: DataFrame,
+                        resolved: DataFrame) -> DataFrame:
     """Cached count if present ('cache'), else the resolved count ('fresh'), else null ('missing')."""
-    ut = with_topics(pending, topic_terms, topics)
+    ut = with_topics(pending, topic_terms)
     cached = cache.select(*TOPIC_KEY, F.col("count").alias("_cached"))
     fresh = resolved.select(*TOPIC_KEY, F.col("count").alias("_fresh"))
     j = ut.join(cached, TOPIC_KEY, "left").join(fresh, TOPIC_KEY, "left")

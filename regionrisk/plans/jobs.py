@@ -7,7 +7,6 @@ below a fresh folder under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +15,8 @@ from pyspark.sql import functions as F
 from regionrisk.operators import (
     articles, cleaning, dashboard, features, ingest_runs, maps, media, models, panel, reports, signals,
 )
-from regionrisk.session import checkpoint_root, fresh_state_dir
-from regionrisk.sources import store, workbooks
+from regionrisk.session import fresh_state_dir, materialised
+from regionrisk.sources import workbooks
 from regionrisk.sources.tables import read_table
 from regionrisk.streaming import articles as stream_articles
 from regionrisk.streaming import responses as stream_responses
@@ -35,11 +34,7 @@ def _stage(spark: SparkSession, df: DataFrame) -> DataFrame:
     Without it every scalar subquery (newest week, top-k, counts) would re-run
     the whole chain from the raw rows.
     """
-    root = checkpoint_root(spark)
-    jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-    if not jdir.isDefined():
-        spark.sparkContext.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    return materialised(df)
 
 
 def _panel(spark, data_dir):
@@ -241,49 +236,28 @@ def scoring_features(spark, data_dir):
     return features.scoring_features(_merged(spark, data_dir))
 
 
-# Tables the severity model's training rows are derived from.
-_MODEL_INPUTS = ["conflict_rows", "workbook_files", "signal_rows", "country_renames"]
-
-
-def _bundle_root(spark, data_dir, rounds: int) -> str:
-    """Shared folder of bundles for one set of input files and model setting, trained once and reused."""
-    files = store.fingerprint(spark, [f"{data_dir.rstrip('/')}/{t}.parquet" for t in _MODEL_INPUTS])
-    tag = hashlib.sha1(f"{files}|{rounds}|{models.BOOST_RATE}|{models.BOOST_DEPTH}|{models.SEED}".encode())
-    return f"{checkpoint_root(spark)}/severity-bundle-{tag.hexdigest()[:16]}"
-
-
-def severity_bundle(spark, data_dir, rounds: int = models.BOOST_ROUNDS) -> tuple[models.SeverityBundle, str]:
-    """Train (or reuse a completely saved) severity bundle on the week-split training rows.
-
-    Every training saves to a new folder whose metadata is written last, so a
-    bundle is reused only when it was saved completely.
-    """
-    root = _bundle_root(spark, data_dir, rounds)
-    done = store.glob_paths(spark, f"{root}/*/metadata/_SUCCESS")
-    if done:
-        path = done[0].rsplit("/metadata/_SUCCESS", 1)[0]
-        return models.load_bundle(spark, path), path
-    train = _split_table(spark, data_dir).where(F.col("split") == "train")
-    bundle = models.train_boosted(train, rounds=rounds)
-    path = f"{root}/{store.new_attempt()}"
+def severity_bundle(spark, data_dir, rounds: int = models.BOOST_ROUNDS) -> tuple[DataFrame, models.SeverityBundle, str]:
+    """Train the severity model on the earlier weeks; the split table, the bundle and the new folder it was saved to."""
+    table = _split_table(spark, data_dir)
+    bundle = models.train_boosted(table.where(F.col("split") == "train"), rounds=rounds)
+    path = fresh_state_dir(spark, "severity-bundle")
     models.save_bundle(bundle, path)
-    return bundle, path
+    return table, bundle, path
 
 
 def train_severity_model(spark, data_dir, rounds: int = models.BOOST_ROUNDS):
-    bundle, _ = severity_bundle(spark, data_dir, rounds)
-    return models.holdout_predictions(bundle, _split_table(spark, data_dir).where(F.col("split") == "test"))
+    table, bundle, _ = severity_bundle(spark, data_dir, rounds)
+    return models.holdout_predictions(bundle, table.where(F.col("split") == "test"))
 
 
 def model_bundle_roundtrip(spark, data_dir, rounds: int = models.BOOST_ROUNDS):
-    _, path = severity_bundle(spark, data_dir, rounds)
-    loaded = models.load_bundle(spark, path)
-    pred = models.holdout_predictions(loaded, _split_table(spark, data_dir).where(F.col("split") == "test"))
+    table, _, path = severity_bundle(spark, data_dir, rounds)
+    pred = models.holdout_predictions(models.load_bundle(spark, path), table.where(F.col("split") == "test"))
     return pred.select(*features.KEYS, "predicted_severity", "high_risk_probability")
 
 
 def feature_importance(spark, data_dir, rounds: int = models.BOOST_ROUNDS):
-    _, path = severity_bundle(spark, data_dir, rounds)
+    _, _, path = severity_bundle(spark, data_dir, rounds)
     return models.feature_importance(spark, path)
 
 
@@ -293,7 +267,7 @@ def forecast_latest_week(spark, data_dir, rounds: int = models.BOOST_ROUNDS):
     fresh = signals.signal_freshness(p, merged).first()
     if fresh is not None and fresh["merged_is_behind"]:
         log.warning("merged table lags the panel by %s days", fresh["lag_days"])
-    bundle, _ = severity_bundle(spark, data_dir, rounds)
+    _, bundle, _ = severity_bundle(spark, data_dir, rounds)
     return models.forecast(bundle, features.scoring_features(merged, bundle.per_capita))
 
 

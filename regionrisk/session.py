@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,6 +34,15 @@ def fresh_state_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def materialised(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the checkpoint folder, for stages that are read more than once."""
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
+        spark.sparkContext.setCheckpointDir(root)
+    return df.checkpoint(eager=True)
+
+
 def local_session(app: str = "regionrisk", cores: int = 8, checkpoint_dir: str | None = None,
                   max_partition_bytes: str = "8m") -> SparkSession:
     """A local session with the settings the library is tuned for.

@@ -14,9 +14,9 @@ def read_csv(spark: SparkSession, paths, schema: str | None = None) -> DataFrame
     """Headered CSV read as text, with the usual NA tokens as null.
 
     Cells stay strings (``schema`` may name string columns to skip inference);
-    typed reading is the job of the cell parsers.  Files are aligned by header
-    name, not position: group files with different headers before reading them
-    together, or read each and combine with ``union_sources``.
+    typed reading is the job of the cell parsers.  Columns of several files are
+    aligned by position, under the names of one header: read files with different
+    headers one by one and combine them with ``union_sources``.
     """
     from pyspark.sql import functions as F
 

@@ -130,7 +130,7 @@ def workbook_schema_check(listing: DataFrame, chosen: DataFrame, folder: str = "
     """
     headers = listing.where(F.col("folder") == folder).select("name", "header").dropDuplicates(["name"])
     req = F.array(*[F.lit(c) for c in required])
-    norm = F.transform("header", lambda h: F.lower(strip(h)))
+    norm = F.filter(F.transform("header", lambda h: F.lower(strip(h))), lambda h: h.isNotNull())
     missing = F.when(
         F.col("header").isNull(), req
     ).otherwise(F.filter(req, lambda r: ~F.array_contains(norm, r)))
