@@ -120,7 +120,7 @@ def _train(rows: pa.Table, vocabulary: list[str], steps: int, rate: float = 0.1,
         odds = theta[m] + np.bincount(sentence_of, theta[feature], len(words))
         calm = np.bincount(doc_of, np.logaddexp(0, odds), n) + plain * np.logaddexp(0, theta[m])  # -log P(no toxic sentence)
         pull = np.where(toxic, -1 / np.maximum(np.expm1(np.minimum(calm, 50)), 1e-9), 1.0)  # d loss / d calm
-        p = 1 / (1 + np.exp(-odds))
+        p = np.exp(-np.logaddexp(0, -odds))
         slope = pull[doc_of] * p
         grad = np.append(np.bincount(feature, slope[sentence_of], m), slope.sum() + (pull * plain).sum() / (1 + np.exp(-theta[m]))) / n
         grad[:m] += decay * theta[:m]
