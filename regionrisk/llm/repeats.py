@@ -12,6 +12,10 @@ one symbol of every piece: the Burrows-Wheeler order of the pieces, as sorted by
 follows the column, is updated to the order that includes it, together with the length of
 the prefix that each piece shares with the one before.  Where that prefix reaches ``span``,
 the string that starts in the column is repeated.
+
+Collections hold whole anchors and stay small.  An anchor with more pieces than one task
+should hold, such as a notice that a large part of the documents has, each time in another
+surrounding, is not made into a collection: its strings are counted across the cluster.
 """
 
 from __future__ import annotations
@@ -25,7 +29,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regionrisk.llm.frames import row_key, saved
+from regionrisk.llm.frames import row_key, saved, whole_groups
 
 GRAM = 64
 #: Starts of strings that are looked at together, as a power of two.
@@ -136,45 +140,72 @@ def repeated_starts(texts: list[bytes], leads: np.ndarray, copies: np.ndarray, s
         del columns
 
 
-def repeated(documents: DataFrame, span: int) -> DataFrame:
-    """(key, runs) of each document (key, text) that has repeated strings; runs has start and starts of each run of them."""
+def each_string(pieces: DataFrame, span: int) -> DataFrame:
+    """One row per string of each of ``pieces``: its anchor and digest, where it starts (skip), copies, and what tells strings apart."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for anchor, digest, copies, lead, text in zip(*[batch[c] for c in ("anchor", "digest", "copies", "lead", "text")], strict=True):
+                data = text.as_buffer().to_pybytes()
+                n = len(data) - span + 1
+                hashes = np.fromiter((xxhash.xxh3_64_intdigest(data[i : i + span]) for i in range(n)), np.uint64, n)
+                skip = np.arange(n, dtype=np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    pa.repeat(anchor, n), pa.repeat(digest, n), pa.repeat(copies, n), pa.array(skip),
+                    pa.array((lead.as_py() - skip).astype(np.int32)), pa.array(hashes.view(np.int64))], ["anchor", "digest", "copies", "skip", "distance", "string"])
+
+    return pieces.mapInArrow(run, "anchor long, digest long, copies long, skip int, distance int, string long")
+
+
+def repeated(documents: DataFrame, span: int, most: int = 1 << 15) -> DataFrame:
+    """(key, runs) of each document (key, text) that has repeated strings; runs has start and starts of each run of them.
+
+    Anchors with more than ``most`` different pieces have their strings counted one by one.
+    """
     found = saved(pieces(documents, span), "pieces")
     # Written on its own: the join can then split an anchor that a large part of all pieces share.
     common = saved(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"), "common-anchors")
     suspects = saved(found.join(common, "anchor", "left_semi"), "suspects")
     # One piece stands for all with the same text.
-    distinct = suspects.groupBy("anchor", "digest").agg(F.min(F.struct("key", "start", "starts", "lead")).alias("at"), F.count("*").alias("copies"))
-    wanted = distinct.groupBy(F.col("at.key").alias("key")).agg(F.collect_list(F.struct(
-        "anchor", "digest", "copies", "at.lead", (F.col("at.start") + 1).alias("from"), (F.col("at.starts") + span - 1).alias("bytes"))).alias("cuts"))
-    collection = documents.join(wanted, "key").select(F.col("text").cast("binary").alias("text"), F.explode("cuts").alias("c")).select(
-        "c.anchor", "c.digest", "c.copies", "c.lead", F.substring("text", F.col("c.from"), F.col("c.bytes")).alias("text"))
+    distinct = saved(suspects.groupBy("anchor", "digest").agg(F.min(F.struct("key", "start", "starts", "lead")).alias("at"), F.count("*").alias("copies")), "distinct-pieces")
+    crowded = saved(distinct.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > most).select("anchor"), "crowded-anchors")
+
+    def with_text(rows: DataFrame) -> DataFrame:
+        wanted = rows.groupBy(F.col("at.key").alias("key")).agg(F.collect_list(F.struct(
+            "anchor", "digest", "copies", "at.lead", (F.col("at.start") + 1).alias("from"), (F.col("at.starts") + span - 1).alias("bytes"))).alias("cuts"))
+        return documents.join(wanted, "key").select(F.col("text").cast("binary").alias("text"), F.explode("cuts").alias("c")).select(
+            "c.anchor", "c.digest", "c.copies", "c.lead", F.substring("text", F.col("c.from"), F.col("c.bytes")).alias("text"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [b for b in batches if b.num_rows]
-        if not held:
-            return
-        rows = pa.Table.from_batches(held)
-        texts = [x.as_buffer().to_pybytes() for x in rows["text"]]
-        runs = list(repeated_starts(texts, rows["lead"].to_numpy(), rows["copies"].to_numpy(), span))
-        at, start, count = (np.concatenate(x) for x in zip(*runs, strict=True))
-        yield pa.RecordBatch.from_arrays([rows["anchor"].combine_chunks().take(pa.array(at)), rows["digest"].combine_chunks().take(pa.array(at)),
-                                          pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32))], ["anchor", "digest", "skip", "starts"])
-
-    verdicts = saved(collection.repartition("anchor").mapInArrow(run, "anchor long, digest long, skip int, starts int"), "repeated-pieces")
+        for rows in whole_groups(batches, "anchor", most):
+            texts = [x.as_buffer().to_pybytes() for x in rows["text"]]
+            runs = list(repeated_starts(texts, rows["lead"].to_numpy(), rows["copies"].to_numpy(), span))
+            at, start, count = (np.concatenate(x) for x in zip(*runs, strict=True))
+            yield pa.RecordBatch.from_arrays([rows["anchor"].combine_chunks().take(pa.array(at)), rows["digest"].combine_chunks().take(pa.array(at)),
+                                              pa.array(start.astype(np.int32)), pa.array(count.astype(np.int32))], ["anchor", "digest", "skip", "starts"])
+
+    collections = with_text(distinct.join(crowded, "anchor", "left_anti")).repartition("anchor").sortWithinPartitions("anchor")
+    verdicts = saved(collections.mapInArrow(run, "anchor long, digest long, skip int, starts int"), "repeated-pieces")
+    if not crowded.isEmpty():
+        strings = saved(each_string(with_text(distinct.join(crowded, "anchor", "left_semi")), span), "crowded-strings")
+        same = ["anchor", "distance", "string"]
+        often = saved(strings.groupBy(*same).agg(F.sum("copies").alias("n")).where("n > 1").select(*same), "repeated-strings")
+        verdicts = verdicts.union(strings.join(often, same, "left_semi").select("anchor", "digest", "skip", F.lit(1)))
     return suspects.select("anchor", "digest", "key", "start").join(verdicts, ["anchor", "digest"]).groupBy("key").agg(
-        F.array_sort(F.collect_list(F.struct((F.col("start") + F.col("skip")).alias("start"), "starts"))).alias("runs"))
+        F.array_sort(F.collect_set(F.struct((F.col("start") + F.col("skip")).alias("start"), "starts"))).alias("runs"))
 
 
-def without_repeats(documents: DataFrame, span: int = 400) -> DataFrame:
+def without_repeats(documents: DataFrame, span: int = 400, most: int = 1 << 15) -> DataFrame:
     """Remove every byte of ``text`` covered by a string of ``span`` bytes that also starts elsewhere.
 
     Texts are taken as UTF-8 bytes, null as empty; strings do not cross documents.  Returns
     one row per document: doc_id, text_hash, n_bytes, removed (array of start and end, apart
     from each other) and kept (the other bytes, as binary).  Rows that repeat a document
-    whole count as documents of their own.
+    whole count as documents of their own.  ``most`` bounds the pieces of text that a task
+    compares at once; it does not change the result.
     """
     rows = documents.select(row_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    joined = rows.join(repeated(rows, span), "key", "left").select("key", F.col("text").cast("binary").alias("text"), "runs")
+    joined = rows.join(repeated(rows, span, most), "key", "left").select("key", F.col("text").cast("binary").alias("text"), "runs")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
