@@ -1,7 +1,11 @@
-"""Helpers shared by the corpus operators: free column names, row keys and stages written to shared storage."""
+"""Helpers shared by the corpus operators: free column names, row keys, whole groups and stages written to shared storage."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +20,11 @@ def free_name(df: DataFrame, base: str) -> str:
     return base
 
 
+def named(column: str) -> Column:
+    """The column of exactly that name, dots and backticks included."""
+    return F.col("`" + column.replace("`", "``") + "`")
+
+
 def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     """A join key of a document row: its id and a hash of its text.
 
@@ -25,6 +34,24 @@ def row_key(doc_id: str = "doc_id", text: str = "text") -> Column:
     return F.struct(F.col(doc_id).alias("doc_id"), F.xxhash64(F.col(text)).alias("text_hash"))
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch], group: str, least: int = 1) -> Iterator[pa.Table]:
+    """The rows of ``batches``, sorted by ``group``, as tables of at least ``least`` rows that split no group."""
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        at = batch[group].to_numpy(zero_copy_only=False)
+        cut = int(np.searchsorted(at, at[-1]))  # where the last group begins, which may go on
+        if cut and size + cut >= least:
+            yield pa.Table.from_batches([*held, batch.slice(0, cut)])
+            held, size, batch = [], 0, batch.slice(cut)
+        held.append(batch)
+        size += batch.num_rows
+    if held:
+        yield pa.Table.from_batches(held)
+
+
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once below ``spark.checkpoint.dir`` and read it back.
 

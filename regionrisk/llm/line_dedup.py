@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regionrisk.llm.frames import free_name, row_key
+from regionrisk.llm.frames import free_name, named, row_key
 
 WINDOW = 3
 
@@ -48,6 +48,6 @@ def without_repeated_lines(documents: DataFrame) -> DataFrame:
     out = documents.withColumn(key, row_key()).join(later, key, "left").withColumn(
         lines, F.when(F.col(starts).isNotNull(), F.split("text", "\n"))).withColumn(starts + "k", F.when(F.col(starts).isNotNull(), kept))
     return out.select(
-        *[F.coalesce(F.array_join(F.col(starts + "k"), "\n"), F.col("text")).alias("text") if c == "text" else F.col(c)
+        *[F.coalesce(F.array_join(F.col(starts + "k"), "\n"), F.col("text")).alias("text") if c == "text" else named(c)
           for c in documents.columns],
         F.coalesce(F.size(lines) - F.size(starts + "k"), F.lit(0)).alias(free_name(documents, "removed_lines")))

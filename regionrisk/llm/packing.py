@@ -32,6 +32,8 @@ from regionrisk.llm.frames import saved
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Two spaces in a row, or a space beside other white space or at an end: words can't be encoded one by one.
 UNEVEN = re.compile(r"\s\s|^\s|\s\Z")
+#: Stands for one token of its own, the one after all byte pairs, wherever a text has it.
+SEPARATOR = "<|endoftext|>"
 
 
 class Encoder:
@@ -40,12 +42,12 @@ class Encoder:
     def __init__(self, ranks: str, room: int = 300_000):
         with open(ranks, "rb") as f:
             merges = {base64.b64decode(a): int(b) for a, b in map(bytes.split, f)}
-        self.model = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={})
+        self.model = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=merges, special_tokens={SEPARATOR: len(merges)})
         self.words: dict[str, bytes] = {}
         self.room = room
 
     def _ids(self, text: str) -> bytes:
-        ids = self.model.encode_ordinary(text)
+        ids = self.model.encode(text, allowed_special="all") if SEPARATOR in text else self.model.encode_ordinary(text)
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regionrisk.llm.components import components
-from regionrisk.llm.frames import row_key, saved
+from regionrisk.llm.frames import free_name, row_key, saved, whole_groups
 
 TILE = 64
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -114,33 +114,20 @@ def links(prints: DataFrame, radius: int = 3, most: int = 1 << 14) -> DataFrame:
         "block", F.least("part", other), F.greatest("part", other)))).alias("meeting"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-
-        def compared(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
-            join = lambda c: np.concatenate([r[c].to_numpy(zero_copy_only=False) for r in rows])
-            a, b = _local_links(join("meeting"), join("fingerprint").view(np.uint64), radius)
-            return pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
-
-        for batch in batches:
-            # Rows come sorted: all but the last meeting of the batch are complete.
-            at = batch["meeting"].to_numpy(zero_copy_only=False)
-            cut = int(np.searchsorted(at, at[-1])) if len(at) else 0
-            if cut:
-                yield compared([*held, batch.slice(0, cut)])
-                held = []
-            held.append(batch.slice(cut))
-        if held:
-            yield compared(held)
+        for rows in whole_groups(batches, "meeting"):
+            a, b = _local_links(rows["meeting"].to_numpy(), rows["fingerprint"].to_numpy().view(np.uint64), radius)
+            yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
 
     return met.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(run, "a long, b long")
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 3, radius: int = 3, seed: int = 42) -> DataFrame:
-    """One row per row of ``documents``: doc_id, text_hash, fingerprint (long), component_id.
+    """One row per row of ``documents``: doc_id, text_hash, fingerprint (long), root and component_id.
 
-    Documents are linked if their fingerprints differ in at most ``radius`` bits;
-    ``component_id`` is the smallest doc_id (null ids aside) that links lead to.  Texts
-    without words have fingerprint 0 and are linked like any other.
+    Documents are linked if their fingerprints differ in at most ``radius`` bits.  ``root`` is
+    the same for all that links connect, and ``component_id`` is the smallest doc_id among
+    them (null if none has an id).  Texts without words have fingerprint 0 and are linked like
+    any other.
     """
     prints = saved(fingerprints(documents, shingle, seed), "fingerprints")
     distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")), "distinct-fingerprints")
@@ -148,15 +135,19 @@ def near_duplicates(documents: DataFrame, shingle: int = 3, radius: int = 3, see
     rooted = distinct.join(groups, distinct["fingerprint"] == groups["node"], "left").select(
         "fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    of_print = rooted.join(smallest, "root").select("fingerprint", "component_id")
-    return prints.join(of_print, "fingerprint").select("doc_id", "text_hash", "fingerprint", "component_id")
+    of_print = rooted.join(smallest, "root").select("fingerprint", "root", "component_id")
+    return prints.join(of_print, "fingerprint").select("doc_id", "text_hash", "fingerprint", "root", "component_id")
 
 
 def one_of_each(documents: DataFrame, shingle: int = 3, radius: int = 3) -> DataFrame:
-    """The row with the smallest doc_id of each near-duplicate group, with the columns it had.
+    """One row of each near-duplicate group, with the columns it had.
 
-    Groups in which no row has an id keep all their rows.
+    It is the row with the smallest doc_id; rows without an id come last, and of rows that
+    share an id, or repeat a document whole, one stays.
     """
-    found = near_duplicates(documents, shingle, radius)
-    kept = found.where("component_id is null or doc_id = component_id").select("doc_id", "text_hash").distinct()
-    return documents.join(kept.select(F.struct("doc_id", "text_hash").alias("kept_key")), row_key() == F.col("kept_key"), "left_semi")
+    key = free_name(documents, "_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash"))
+    kept = near_duplicates(documents, shingle, radius).groupBy("root").agg(first.alias("first")).select(
+        F.struct("first.doc_id", "first.text_hash").alias(key))
+    # The join has brought rows of one key together, so dropping repeats moves nothing again.
+    return documents.withColumn(key, row_key()).join(kept, key, "left_semi").dropDuplicates([key]).drop(key)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from regionrisk.llm.frames import free_name, row_key, saved
+from regionrisk.llm.frames import free_name, named, row_key, saved
 
 #: Start and end weight of the sources in order of their names, repeating: means of 5, 2 and 1.
 SCHEDULE = ((6.0, 4.0), (2.0, 2.0), (0.5, 1.5))
@@ -99,4 +99,4 @@ def in_training_order(documents: DataFrame, mixed: DataFrame) -> DataFrame:
         F.struct("doc_id", "text_hash").alias(key), F.col("positions").alias(copies)).dropDuplicates([key])
     position = free_name(documents, "_position")
     return (documents.withColumn(key, row_key()).join(taken, key)
-            .withColumn(position, F.explode(copies)).orderBy(position, key).select(*[documents[c] for c in documents.columns]))
+            .withColumn(position, F.explode(copies)).orderBy(position, key).select(*map(named, documents.columns)))

@@ -64,13 +64,14 @@ def write_archives(pages: DataFrame, folder: str, min_payload: int = 0, level: i
 
     A null html is an empty payload.  Of pages with equal payloads of at least ``min_payload``
     bytes the smallest page_id is written as response, the others revisit it.  Rows without
-    an id are responses.
+    an id are responses, and rows that share an id are told apart by their payloads.
     """
     digest = F.sha2(F.coalesce("html", F.lit("")).cast("binary"), 256)
     found = pages.where("page_id is not null").select("page_id", digest.alias("digest"), F.octet_length(F.coalesce("html", F.lit(""))).alias("bytes"))
     first = found.where(F.col("bytes") >= min_payload).groupBy("digest").agg(F.min("page_id").alias("first_id"), F.max("page_id").alias("last_id")).where("first_id < last_id")
-    revisits = found.where(F.col("bytes") >= min_payload).join(first, "digest").where("page_id > first_id").select("page_id", "first_id").distinct()
-    rows = pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("binary").alias("html")).join(revisits, "page_id", "left")
+    revisits = found.where(F.col("bytes") >= min_payload).join(first, "digest").where("page_id > first_id").select("page_id", "digest", "first_id").distinct()
+    rows = pages.select("page_id", F.col("url").cast("string").alias("url"), F.col("html").cast("binary").alias("html"), digest.alias("digest")).join(
+        revisits, ["page_id", "digest"], "left").drop("digest")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, out, deflate = f"{folder}/{uuid.uuid4().hex}.warc.gz", None, zlib.compressobj(level, wbits=31)

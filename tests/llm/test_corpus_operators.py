@@ -12,7 +12,7 @@ from tokenizers import Tokenizer
 
 from regionrisk.llm import line_dedup, packing, quality_rules, repeats, simhash, source_mix, top_k, toxicity, url_rules, warc
 
-SCHEMA = "doc_id long, text string, source string, n_words string, _stats string"
+SCHEMA = "doc_id long, text string, source string, n_words string, _stats string, _key string, `a.b` string"
 
 
 def prose(rng, n):
@@ -25,15 +25,15 @@ def texts():
     rng = np.random.default_rng(3)
     base = [prose(rng, n) for n in (3, 40, 90, 200, 400)]
     passage = "\n".join(prose(rng, 12) for _ in range(9))
-    out = [None, "", "  \t\n ", "one", "Ärger über ñ 中文 \U0001f600 it's  2 spaces", "ab" * 700, "\n\n\n\n", prose(rng, 20_000)]
+    out = [None, "", "  \t\n ", "one", "Ärger über ñ 中文 \U0001f600 it's  2 spaces", "ab" * 700, "one <|endoftext|>two<|endoftext|> three", "\n\n\n\n", prose(rng, 20_000)]
     out += base + base[2:] + [base[4].replace("a", "e", 1), base[4][50:], passage, base[1] + "\n" + passage, passage + "\n" + base[3] + "\n" + passage]
     return out
 
 
 @pytest.fixture(scope="module")
 def docs(spark, texts):
-    rows = [(i, t, ["x", "y", None][i % 3], "clash", "clash") for i, t in enumerate(texts)]
-    return spark.createDataFrame(rows + [(None, "no id here", "x", None, None)], SCHEMA)
+    rows = [(i, t, ["x", "y", None][i % 3], "clash", "clash", "clash", "clash") for i, t in enumerate(texts)]
+    return spark.createDataFrame(rows + [(None, "no id here", "x", None, None, None, None)], SCHEMA)
 
 
 def test_packing_covers_every_token_without_gaps(docs, texts):
@@ -89,7 +89,7 @@ def test_urls_are_judged_by_list_then_by_mined_rules(spark):
 
 
 def test_mix_meets_targets(spark):
-    rows = [(i, "w " * (1 + i % 9), f"s{i % 4}" if i % 50 else None, None, None) for i in range(2000)]
+    rows = [(i, "w " * (1 + i % 9), f"s{i % 4}" if i % 50 else None, None, None, None, None) for i in range(2000)]
     docs = spark.createDataFrame(rows, SCHEMA)
     mixed = source_mix.mix(docs)
     found = mixed.join(docs.select("doc_id", "source"), "doc_id").groupBy("source").agg(
@@ -114,7 +114,7 @@ def test_text_statistics_equal_brute_force(docs, texts):
 
 def test_learned_rules_drop_junk_and_keep_the_rest(spark):
     rng = np.random.default_rng(4)
-    rows = [(i, prose(rng, 60) if i % 4 else prose(rng, 60).replace(" ", "## "), "x", None, None) for i in range(400)]
+    rows = [(i, prose(rng, 60) if i % 4 else prose(rng, 60).replace(" ", "## "), "x", None, None, None, None) for i in range(400)]
     docs = spark.createDataFrame(rows, SCHEMA)
     labels = spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(0, 400, 2)] + [(1, None)], "doc_id long, quality int")
     kept = quality_rules.keep_good(docs, quality_rules.learn_rules(docs, labels))
@@ -122,11 +122,12 @@ def test_learned_rules_drop_junk_and_keep_the_rest(spark):
     assert quality_rules.learn_rules(docs, labels.where("quality = 1")) == []
 
 
-def test_repeated_strings_are_removed_exactly(docs, texts):
+@pytest.mark.parametrize("most", [1 << 15, 2])
+def test_repeated_strings_are_removed_exactly(docs, texts, most):
     span = 100
     data = {i: (t or "").encode() for i, t in enumerate([*texts, "no id here"])}
     often = collections.Counter(b[i : i + span] for b in data.values() for i in range(len(b) - span + 1))
-    for r in repeats.without_repeats(docs, span).collect():
+    for r in repeats.without_repeats(docs, span, most).collect():
         b = data[len(texts) if r.doc_id is None else r.doc_id]
         cover = np.zeros(len(b) + 1, int)
         for i in range(len(b) - span + 1):
@@ -182,6 +183,8 @@ def test_one_document_of_each_group_stays(docs):
     kept = simhash.one_of_each(docs)
     assert kept.columns == docs.columns and kept.count() == found.select("component_id").distinct().count()
     assert simhash.one_of_each(docs.limit(0)).count() == 0
+    again = docs.union(docs).union(docs.where("doc_id > 4").withColumn("doc_id", F.lit(None).cast("long")))
+    assert sorted(map(str, simhash.one_of_each(again).collect())) == sorted(map(str, kept.collect()))
 
 
 def test_archives_give_back_every_page(spark):
@@ -195,6 +198,16 @@ def test_archives_give_back_every_page(spark):
     assert warc.archived(pages.limit(0)).count() == 0
 
 
+def test_pages_that_share_an_id_are_told_apart_by_payload(spark):
+    rows = [(1, "http://a/1", "same"), (2, "http://a/2", "same"), (2, "http://a/2", "other"), (2, "http://a/2", "same"), (0, "http://a/0", "other"), (None, None, "same")]
+    got = warc.archived(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    first = {"same": 1, "other": 0}
+    digest = {warc.payload_digest(h.encode()): h for h in first}
+    assert len(got) == len(rows)
+    assert sorted((str(r.page_id), digest[r.payload_digest], r.refers_to) for r in got) == sorted(
+        (str(i), h, None if i in (None, first[h]) else first[h]) for i, _, h in rows)
+
+
 def test_toxicity_finds_documents_and_sentences(spark):
     rng = np.random.default_rng(8)
     rows = []
@@ -202,8 +215,8 @@ def test_toxicity_finds_documents_and_sentences(spark):
         sentences = [prose(rng, 8) for _ in range(5)]
         if i % 3 == 0:
             sentences[i % 5] += " grumblefoot"  # stands for an insult
-        rows.append((i, ". ".join(sentences), "x", None, None))
-    docs = spark.createDataFrame([*rows, (600, None, "x", None, None)], SCHEMA)
+        rows.append((i, ". ".join(sentences), "x", None, None, None, None))
+    docs = spark.createDataFrame([*rows, (600, None, "x", None, None, None, None)], SCHEMA)
     labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(400)], "doc_id long, toxic int")
     got = {r.doc_id: r for r in toxicity.score(docs, toxicity.fit(docs, labels)).collect()}
     unseen = range(400, 600)
