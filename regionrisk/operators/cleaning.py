@@ -12,25 +12,37 @@ MEASURE_COLUMNS = ["events", "fatalities", "population_exposure"]
 COORDINATE_COLUMNS = ["centroid_latitude", "centroid_longitude"]
 
 
-def clean_conflict_rows(raw: DataFrame) -> DataFrame:
+def clean_conflict_rows(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed conflict rows.
 
     Keys are stripped of Unicode whitespace with NA tokens as null (case and inner
     spaces are kept); measures read as finite decimals with junk as 0;
     coordinates read the same way with junk as null.  A ``week`` that is still a
-    string is parsed leniently.  No row is dropped and repeats are kept.
+    string is parsed leniently.  No row is dropped and repeats are kept.  The columns in
+    ``keep`` are passed through.
     """
     week = F.col("week")
     if dict(raw.dtypes).get("week") == "string":
         week = parse_week(week)
     return raw.select(
-        week.cast("date").alias("week"),
+        *keep, week.cast("date").alias("week"),
         *[clean_key(F.col(c)).alias(c) for c in KEY_COLUMNS],
         *[decimal_or_zero(F.col(c).cast("string")).alias(c) for c in MEASURE_COLUMNS],
         *[decimal_or_null(F.col(c).cast("string")).alias(c) for c in COORDINATE_COLUMNS],
     )
 
 
+def faulty_rows(raw: DataFrame) -> DataFrame:
+    """Raw rows (every cell as text) that cleaning would drop or read a number of as 0, with ``problems``.
+
+    ``problems`` names the cells at fault: a week that does not parse, a missing country or
+    admin1 (these rows never reach the panel), then measures that are no finite number.
+    Repeated rows are all kept.
+    """
+    bad = [("week", parse_week(F.col("week"))), *[(c, clean_key(F.col(c))) for c in ("country", "admin1")],
+           *[(c, decimal_or_null(F.col(c))) for c in MEASURE_COLUMNS]]
+    named = F.filter(F.array(*[F.when(value.isNull(), F.lit(c)) for c, value in bad]), lambda x: x.isNotNull())
+    return raw.withColumn("problems", named).where(F.size("problems") > 0)
 
 
 # Reference statement of the cleaning rules in DuckDB SQL over a raw-rows

@@ -69,10 +69,15 @@ def model_features(merged: DataFrame, per_capita: str = "zero_safe") -> DataFram
 
 def scoring_features(merged: DataFrame, per_capita: str = "zero_safe") -> DataFrame:
     """The eleven features for every region at the table's global newest week, labelled or not."""
-    newest = latest_week_rows(merged)
-    keep = [c for c in merged.columns if c in BASE_FEATURES or c in DERIVED_FEATURES]
-    feats = add_model_features(newest.select(*KEYS, *keep), per_capita, keep_existing=True)
-    return feats.select(*KEYS, *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in MODEL_FEATURES])
+    return scored_rows(latest_week_rows(merged), per_capita).drop(TARGET)
+
+
+def scored_rows(rows: DataFrame, per_capita: str = "zero_safe") -> DataFrame:
+    """The eleven features of merged rows, labelled or not, and their band if they have one."""
+    keep = [c for c in rows.columns if c in BASE_FEATURES or c in DERIVED_FEATURES or c == TARGET]
+    feats = add_model_features(rows.select(*KEYS, *keep), per_capita, keep_existing=True)
+    return feats.select(*KEYS, *[F.coalesce(F.col(c), F.lit(0.0)).alias(c) for c in MODEL_FEATURES],
+                        *[c for c in keep if c == TARGET])
 
 
 def week_split(table: DataFrame, test_frac: float = 0.2, min_weeks: int = 5) -> DataFrame:

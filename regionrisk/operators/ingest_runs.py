@@ -15,9 +15,11 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from regionrisk.functions.ordered import running_sums
 from regionrisk.operators.media import (
-    TOPICS, UNIT, metric_column, pending_work_units, processable_counts, resolve_responses, reuse_cached_counts,
+    TOPICS, UNIT, media_gaps, metric_column, pending_work_units, processable_counts, resolve_responses, reuse_cached_counts,
 )
+from regionrisk.session import materialised
 from regionrisk.sources.store import commit_attempt, committed_batches, new_attempt, read_committed, write_attempt
 
 log = logging.getLogger(__name__)
@@ -66,18 +68,22 @@ class MediaIngestState:
 
 
 def media_ingest_run(state: MediaIngestState, units: DataFrame, responses: DataFrame, topic_terms: DataFrame,
-                     limit: int = 500, topics=tuple(TOPICS)) -> DataFrame:
+                     limit: int = 500, topics=tuple(TOPICS), ready_only: bool = False) -> DataFrame:
     """Run the next ingest run and return the rows it processed.
 
     The next ``limit`` pending units get their topic counts from the cache or
     from the resolved responses; units with a missing topic stay pending.
     Processed units are appended to the signal log after its last seq, marked
-    done, and their fresh counts are cached -- all by one commit.
+    done, and their fresh counts are cached -- all by one commit.  With ``ready_only`` the
+    units with a missing topic do not count towards ``limit``, so they never hold up others.
     """
     spark, n, attempt = state.spark, state.next_run(), new_attempt()
-    pending = pending_work_units(units, state.done(), limit)
+    if ready_only:
+        pending = units.select(*UNIT).distinct().join(state.done().select(*UNIT), UNIT, "left_anti")
+    else:
+        pending = pending_work_units(units, state.done(), limit)
     counts = reuse_cached_counts(pending, topic_terms, state.cache(), resolve_responses(responses))
-    wide = processable_counts(counts, topics)
+    wide = processable_counts(counts, topics).orderBy("week", "country").limit(limit)
     last_seq = state.signal_log().select(F.coalesce(F.max("seq"), F.lit(0))).scalar()
     now = F.current_timestamp()
     out = wide.select(
@@ -95,29 +101,33 @@ def media_ingest_run(state: MediaIngestState, units: DataFrame, responses: DataF
 
 
 def drain_media_backlog(state: MediaIngestState, units: DataFrame, responses: DataFrame, topic_terms: DataFrame,
-                        limit: int = 500, topics=tuple(TOPICS)) -> DataFrame:
+                        limit: int = 500, topics=tuple(TOPICS), ready_only: bool = False) -> DataFrame:
     """Repeat capped runs until one processes nothing; rows of every run with their run number.
 
     Each run is a distributed job over written state; the driver only decides
     whether to start another run.
     """
     first = state.next_run()
-    while not media_ingest_run(state, units, responses, topic_terms, limit, topics).isEmpty():
+    while not media_ingest_run(state, units, responses, topic_terms, limit, topics, ready_only).isEmpty():
         pass
     outs = state.outputs().where(F.col("run") >= first)
     return outs.select(*UNIT, *[metric_column(t) for t in topics], (F.col("run") - first + 1).cast("int").alias("run"))
 
 
-def record_signals(state: MediaIngestState, wide: DataFrame, topics=tuple(TOPICS)) -> DataFrame:
+def record_signals(state: MediaIngestState, wide: DataFrame, topics=tuple(TOPICS), corrections: bool = False) -> DataFrame:
     """Append wide signal rows from another route (e.g. article counts) to the log as one committed run.
 
-    Units already done are skipped, so recording the same rows again appends nothing.
+    Units already done are skipped, so recording the same rows again appends nothing;
+    ``corrections`` are appended all the same, and replace earlier rows of their key.
     """
     spark, n, attempt = state.spark, state.next_run(), new_attempt()
-    new = wide.select(*UNIT, *[metric_column(t) for t in topics]).join(state.done().select(*UNIT), UNIT, "left_anti")
+    new = wide.select(*UNIT, *[metric_column(t) for t in topics])
+    if not corrections:
+        new = new.join(state.done().select(*UNIT), UNIT, "left_anti")
     last_seq = state.signal_log().select(F.coalesce(F.max("seq"), F.lit(0))).scalar()
-    out = new.select(
-        (last_seq + F.row_number().over(Window.orderBy("week", "country"))).cast("bigint").alias("seq"), *UNIT,
+    numbered = running_sums(new.withColumn("nth", F.lit(1)), ["week", "country", "window_days"], ["nth"])
+    out = numbered.select(
+        (last_seq + F.col("cum_nth")).cast("bigint").alias("seq"), *UNIT,
         *[metric_column(t) for t in topics], F.current_timestamp().alias("done_at"),
     )
     write_attempt(out, state.root, "output", n, attempt)
@@ -125,3 +135,24 @@ def record_signals(state: MediaIngestState, wide: DataFrame, topics=tuple(TOPICS
     commit_attempt(spark, state.root, n, attempt)
     return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{state.root}/output/batch={n}/attempt={attempt}").select(
         *UNIT, *[metric_column(t) for t in topics])
+
+
+def record_counts(state: MediaIngestState, counts: DataFrame) -> None:
+    """Add the fresh ones of ``counts`` (unit, topic, count, source) to the count cache, as one committed run."""
+    spark, n, attempt = state.spark, state.next_run(), new_attempt()
+    fresh = counts.where(F.col("source") == "fresh").select(
+        *UNIT, "topic", "count", F.current_timestamp().alias("cached_at"))
+    write_attempt(spark.createDataFrame([], OUTPUT_SCHEMA), state.root, "output", n, attempt)
+    write_attempt(fresh, state.root, "fresh", n, attempt)
+    commit_attempt(spark, state.root, n, attempt)
+
+
+def repair_media_gaps(state: MediaIngestState, merged: DataFrame, responses: DataFrame) -> DataFrame:
+    """Repair the gaps of ``merged`` from landed responses; one row per gap with its reason and outcome.
+
+    Repaired counts are appended to the signal log, so the next merge holds them and another
+    run finds nothing to repair.
+    """
+    gaps = materialised(media_gaps(merged, resolve_responses(responses)))
+    record_signals(state, gaps.where("outcome = 'repaired'").withColumn("window_days", F.lit(30)), corrections=True)
+    return gaps

@@ -177,6 +177,26 @@ def processable_counts(counts: DataFrame, topics=tuple(TOPICS)) -> DataFrame:
     return pivot_counts(counts.join(ok.select(*UNIT), UNIT, "left_semi"), topics=topics)
 
 
+def media_gaps(merged: DataFrame, resolved: DataFrame, topics=tuple(TOPICS), window_days: int = 30) -> DataFrame:
+    """Country-weeks of ``merged`` without media counts ('missing') or with nothing but zeros ('zero').
+
+    outcome is 'open' unless every topic has a counted response; then it is 'confirmed' if the
+    counts are zero as before, else 'repaired'.  The counts are the resolved ones, null if open.
+    """
+    metrics = [metric_column(t, window_days) for t in topics]
+    missing, zero = F.col(metrics[0]).isNull(), F.lit(True)
+    for m in metrics:
+        zero = zero & (F.col(m) == 0)
+    reason = F.when(missing, F.lit("missing")).when(zero, F.lit("zero"))
+    gaps = merged.select("country", "week", reason.alias("reason")).where(F.col("reason").isNotNull()).distinct()
+    counted = resolved.where((F.col("window_days") == window_days) & (F.col("status") == "counted"))
+    found = pivot_counts(counted, topics=topics, window_days=window_days).drop("window_days").dropna(subset=metrics)
+    total = sum((F.col(m) for m in metrics), F.lit(0))
+    outcome = (F.when(F.col(metrics[0]).isNull(), "open").when((F.col("reason") == "zero") & (total == 0), "confirmed")
+               .otherwise("repaired"))
+    return gaps.join(found, ["country", "week"], "left").select("country", "week", "reason", outcome.alias("outcome"), *metrics)
+
+
 # Reference statements in DuckDB SQL over a panel relation named ``panel`` and ``work_done``.
 _SQL_WS = r"[\t\n\x0b\x0c\r\x1c-\x1f \x85\xa0\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]"
 _SQL_COLLAPSE = (f"regexp_replace(regexp_replace(country, '^{_SQL_WS}+|{_SQL_WS}+$', '', 'g'), "

@@ -13,11 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionrisk.operators import (
-    articles, cleaning, dashboard, features, ingest_runs, maps, media, models, panel, reports, signals,
+    articles, cleaning, dashboard, evaluation, features, ingest_runs, maps, media, models, panel, reports, revisions,
+    signals,
 )
-from regionrisk.session import fresh_state_dir, materialised
+from regionrisk.session import fresh_state_dir
 from regionrisk.sources import workbooks
 from regionrisk.sources.tables import read_table
+from regionrisk.sources.writers import write_jsonl
 from regionrisk.streaming import articles as stream_articles
 from regionrisk.streaming import responses as stream_responses
 
@@ -28,34 +30,49 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_table(spark, data_dir, name)
 
 
-def _stage(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Materialise a stage read more than once by one job (reliable checkpoint on shared storage).
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` as the table ``name`` in a new folder on shared storage and read it from there.
 
-    Without it every scalar subquery (newest week, top-k, counts) would re-run
-    the whole chain from the raw rows.
+    Stages that several steps of a job read are computed once this way.
     """
-    return materialised(df)
+    path = fresh_state_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    log.info("wrote %s to %s", name, path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _panel(spark, data_dir):
-    return _stage(spark, region_week_features(spark, data_dir))
+def _clean(spark, data_dir):
+    return cleaning.clean_conflict_rows(
+        workbooks.ingest_latest_workbooks(_t(spark, data_dir, "conflict_rows"), _t(spark, data_dir, "workbook_files")))
 
 
-def _merged(spark, data_dir, panel_stage=None):
-    p = panel_stage if panel_stage is not None else _panel(spark, data_dir)
-    merged = signals.merge_signals(p, signals_latest(spark, data_dir), _t(spark, data_dir, "country_renames"))
-    return _stage(spark, merged)
+def _merge(spark, data_dir, panel_rows):
+    return signals.merge_signals(panel_rows, signals_latest(spark, data_dir), _t(spark, data_dir, "country_renames"))
+
+
+def _merged(spark, data_dir, panel_rows=None):
+    """The merged table; it reads the panel once, so only callers that need the panel too have it written."""
+    rows = panel.region_week_features(_clean(spark, data_dir)) if panel_rows is None else panel_rows
+    return _written(_merge(spark, data_dir, rows), "merged")
 
 
 def _report(spark, data_dir):
-    p = _panel(spark, data_dir)
-    return _stage(spark, reports.time_series_report(_merged(spark, data_dir, p), p))
+    """The report in ranges of weeks, so that queries on one week read only the files that hold it."""
+    p = region_week_features(spark, data_dir)
+    report = reports.backfill_coordinates(_merge(spark, data_dir, p), p)
+    return _written(report.repartitionByRange("week", "country", "admin1"), "report")
 
 
 # -- workbooks and panel -----------------------------------------------------
 
 def sync_new_workbooks(spark, data_dir):
-    return workbooks.sync_new_workbooks(_t(spark, data_dir, "workbook_files"))
+    """Copy new workbooks into the raw folder's listing, which is written; one row per candidate file."""
+    listing = _t(spark, data_dir, "workbook_files")
+    sync = _written(workbooks.sync_new_workbooks(listing), "sync")
+    counts = workbooks.sync_counts(sync).first()
+    log.info("sync: %s new, %s skipped, %s seen", counts["new"], counts["skipped"], counts["seen"])
+    _written(workbooks.apply_sync(listing, sync), "listing")
+    return sync
 
 
 def latest_snapshots(spark, data_dir):
@@ -68,23 +85,37 @@ def workbook_schema_check(spark, data_dir):
 
 
 def ingest_latest_workbooks(spark, data_dir):
-    return workbooks.ingest_latest_workbooks(_t(spark, data_dir, "conflict_rows"), _t(spark, data_dir, "workbook_files"))
+    listing = _t(spark, data_dir, "workbook_files")
+    workbooks.report_skipped(workbooks.workbook_schema_check(listing, workbooks.latest_snapshots(listing)))
+    return _written(workbooks.ingest_latest_workbooks(_t(spark, data_dir, "conflict_rows"), listing), "raw")
+
+
+def quarantine_conflict_rows(spark, data_dir):
+    """Rows of the newest usable workbooks that need correction at their source, with the cells at fault."""
+    rows = workbooks.latest_usable_rows(_t(spark, data_dir, "conflict_rows"), _t(spark, data_dir, "workbook_files"))
+    return _written(cleaning.faulty_rows(rows), "quarantine")
+
+
+def snapshot_revisions(spark, data_dir):
+    """Region-weeks that the newest workbook of a source region adds, removes or revises."""
+    pairs = revisions.snapshot_pairs(_t(spark, data_dir, "workbook_files"))
+    return revisions.snapshot_revisions(_t(spark, data_dir, "conflict_rows"), pairs)
 
 
 def clean_conflict_rows(spark, data_dir):
-    return cleaning.clean_conflict_rows(ingest_latest_workbooks(spark, data_dir))
+    return _written(_clean(spark, data_dir), "clean")
 
 
 def weekly_rollup(spark, data_dir):
-    return panel.weekly_rollup(clean_conflict_rows(spark, data_dir))
+    return panel.weekly_rollup(_clean(spark, data_dir))
 
 
 def region_week_features(spark, data_dir):
-    return panel.region_week_features(clean_conflict_rows(spark, data_dir))
+    return _written(panel.region_week_features(_clean(spark, data_dir)), "panel")
 
 
 def panel_summary(spark, data_dir):
-    return panel.panel_summary(_panel(spark, data_dir))
+    return panel.panel_summary(region_week_features(spark, data_dir))
 
 
 def week_index(spark, data_dir):
@@ -92,7 +123,7 @@ def week_index(spark, data_dir):
 
 
 def last_n_weeks(spark, data_dir):
-    return panel.last_n_weeks(_panel(spark, data_dir), 8)
+    return panel.last_n_weeks(region_week_features(spark, data_dir), 8)
 
 
 # -- signal log and merge ----------------------------------------------------
@@ -114,8 +145,9 @@ def signal_duplicate_keys(spark, data_dir):
 
 
 def merge_signals(spark, data_dir):
-    return signals.merge_signals(region_week_features(spark, data_dir), signals_latest(spark, data_dir),
-                                 _t(spark, data_dir, "country_renames"))
+    merged = _merged(spark, data_dir)
+    signals.missing_by_country(merged).show(truncate=False)
+    return merged
 
 
 def missing_by_country(spark, data_dir):
@@ -123,28 +155,28 @@ def missing_by_country(spark, data_dir):
 
 
 def missing_by_week(spark, data_dir):
-    return signals.missing_by_week(merge_signals(spark, data_dir))
+    return signals.missing_by_week(_merge(spark, data_dir, panel.region_week_features(_clean(spark, data_dir))))
 
 
 def merge_summary(spark, data_dir):
-    p = _panel(spark, data_dir)
+    p = region_week_features(spark, data_dir)
     return signals.merge_summary(p, _t(spark, data_dir, "signal_rows"), signals_latest(spark, data_dir),
                                  _merged(spark, data_dir, p))
 
 
 def signal_freshness(spark, data_dir):
-    p = _panel(spark, data_dir)
+    p = region_week_features(spark, data_dir)
     return signals.signal_freshness(p, _merged(spark, data_dir, p))
 
 
 def class_distribution(spark, data_dir):
-    return signals.class_distribution(merge_signals(spark, data_dir))
+    return signals.class_distribution(_merge(spark, data_dir, panel.region_week_features(_clean(spark, data_dir))))
 
 
 # -- media ingest --------------------------------------------------------------
 
 def signal_work_units(spark, data_dir):
-    return media.signal_work_units(_panel(spark, data_dir))
+    return media.signal_work_units(region_week_features(spark, data_dir))
 
 
 def pending_work_units(spark, data_dir):
@@ -160,8 +192,12 @@ def resolve_responses(spark, data_dir):
 
 
 def reuse_cached_counts(spark, data_dir):
-    return media.reuse_cached_counts(pending_work_units(spark, data_dir), _t(spark, data_dir, "topic_terms"),
-                                     _t(spark, data_dir, "count_cache"), resolve_responses(spark, data_dir))
+    """Counts of the next units by topic; fresh ones are added to the count cache."""
+    counts = _written(media.reuse_cached_counts(
+        pending_work_units(spark, data_dir), _t(spark, data_dir, "topic_terms"),
+        _t(spark, data_dir, "count_cache"), resolve_responses(spark, data_dir)), "unit-counts")
+    ingest_runs.record_counts(_media_state(spark, data_dir), counts)
+    return counts
 
 
 def _media_state(spark, data_dir):
@@ -180,11 +216,27 @@ def drain_media_backlog(spark, data_dir):
                                            _t(spark, data_dir, "media_responses"), _t(spark, data_dir, "topic_terms"))
 
 
+def drain_ready_units(spark, data_dir, units_per_run: int = 500):
+    """Process every unit that has all its counts, in runs of any size; units that wait for a count hold up no other."""
+    topics = spark.createDataFrame([(t,) for t in media.TOPICS], "topic STRING")
+    return ingest_runs.drain_media_backlog(
+        _media_state(spark, data_dir), _written(signal_work_units(spark, data_dir), "work-units"),
+        _t(spark, data_dir, "media_responses"), topics, units_per_run, ready_only=True).drop("run")
+
+
+def repair_media_gaps(spark, data_dir):
+    """Country-weeks whose media counts are missing or all zero, repaired from landed responses where possible."""
+    return ingest_runs.repair_media_gaps(_media_state(spark, data_dir), _merged(spark, data_dir),
+                                         _t(spark, data_dir, "media_responses"))
+
+
 def incremental_signals(spark, data_dir):
     """Stream the landed responses table (each file a bounded batch) into the signal log."""
     landing = f"{data_dir.rstrip('/')}/media_responses.parquet*"
-    return stream_responses.incremental_signals(spark, landing, fresh_state_dir(spark, "incremental-signals"),
-                                                _t(spark, data_dir, "country_aliases"))
+    emitted = stream_responses.incremental_signals(spark, landing, fresh_state_dir(spark, "incremental-signals"),
+                                                   _t(spark, data_dir, "country_aliases"))
+    ingest_runs.record_signals(_media_state(spark, data_dir), emitted)
+    return emitted
 
 
 def topic_counts(spark, data_dir):
@@ -193,7 +245,9 @@ def topic_counts(spark, data_dir):
 
 
 def signals_from_articles(spark, data_dir):
-    return articles.signals_from_articles(topic_counts(spark, data_dir))
+    wide = _written(articles.signals_from_articles(topic_counts(spark, data_dir)), "article-signals")
+    ingest_runs.record_signals(_media_state(spark, data_dir), wide)
+    return wide
 
 
 def streaming_topic_counts(spark, data_dir):
@@ -207,15 +261,18 @@ def streaming_topic_counts(spark, data_dir):
 # -- models --------------------------------------------------------------------
 
 def model_features(spark, data_dir):
-    return features.model_features(merge_signals(spark, data_dir))
+    return features.model_features(_merge(spark, data_dir, panel.region_week_features(_clean(spark, data_dir))))
 
 
-def _features_stage(spark, data_dir):
-    return _stage(spark, features.model_features(_merged(spark, data_dir)))
+def week_split(spark, data_dir):
+    split = _written(features.week_split(_written(model_features(spark, data_dir), "features")), "week-split")
+    _report_split(split)
+    return split
 
 
-def week_split(spark, data_dir):
-    return features.week_split(_features_stage(spark, data_dir))
+def _report_split(split):
+    for r in features.split_report(split).collect():  # a row for each side
+        log.info("%s: %s weeks (%s to %s), %s rows", r["split"], r["weeks"], r["first_week"], r["last_week"], r["rows"])
 
 
 def position_split(spark, data_dir):
@@ -223,9 +280,10 @@ def position_split(spark, data_dir):
     return features.position_split(labelled)
 
 
-def _split_table(spark, data_dir):
-    feats = _features_stage(spark, data_dir)
-    return _stage(spark, feats.join(features.week_split(feats), features.KEYS))
+def _split_table(spark, data_dir, merged=None):
+    feats = model_features(spark, data_dir) if merged is None else features.model_features(merged)
+    feats = _written(feats, "features")
+    return _written(feats.join(features.week_split(feats), features.KEYS), "model-table")
 
 
 def class_weights(spark, data_dir):
@@ -236,9 +294,10 @@ def scoring_features(spark, data_dir):
     return features.scoring_features(_merged(spark, data_dir))
 
 
-def severity_bundle(spark, data_dir, rounds: int = models.BOOST_ROUNDS) -> tuple[DataFrame, models.SeverityBundle, str]:
+def severity_bundle(spark, data_dir, rounds: int = models.BOOST_ROUNDS,
+                    merged: DataFrame | None = None) -> tuple[DataFrame, models.SeverityBundle, str]:
     """Train the severity model on the earlier weeks; the split table, the bundle and the new folder it was saved to."""
-    table = _split_table(spark, data_dir)
+    table = _split_table(spark, data_dir, merged)
     bundle = models.train_boosted(table.where(F.col("split") == "train"), rounds=rounds)
     path = fresh_state_dir(spark, "severity-bundle")
     models.save_bundle(bundle, path)
@@ -246,8 +305,35 @@ def severity_bundle(spark, data_dir, rounds: int = models.BOOST_ROUNDS) -> tuple
 
 
 def train_severity_model(spark, data_dir, rounds: int = models.BOOST_ROUNDS):
-    table, bundle, _ = severity_bundle(spark, data_dir, rounds)
-    return models.holdout_predictions(bundle, table.where(F.col("split") == "test"))
+    """Predictions on the later weeks; importance and metrics are written and shown beside them."""
+    table, bundle, path = severity_bundle(spark, data_dir, rounds)
+    held = _written(models.holdout_predictions(bundle, table.where(F.col("split") == "test")), "holdout-predictions")
+    _written(models.feature_importance(spark, path), "feature-importance")
+    scored = held.select(F.col(features.TARGET).alias("actual"), F.col("predicted_severity").alias("predicted"),
+                         F.col("high_risk_probability").alias("score"))
+    for metric in (evaluation.classification_report, evaluation.confusion_matrix, evaluation.threshold_sweep,
+                   evaluation.roc_auc, evaluation.average_precision):
+        metric(scored).show(truncate=False)
+    return held
+
+
+def train_risk_flag_model(spark, data_dir):
+    """Regions at risk of a high next week, for the later weeks and the newest one, by a model of the earlier weeks."""
+    merged = _merged(spark, data_dir)
+    table = _split_table(spark, data_dir, merged)
+    bundle = models.train_risk_flag(table.where(F.col("split") == "train"))
+    models.save_bundle(bundle, fresh_state_dir(spark, "risk-flag-bundle"))
+    weeks = table.where(F.col("split") == "test").select("week").union(merged.select(F.max("week"))).distinct()
+    scored = merged.join(weeks, "week", "left_semi").select(*merged.columns)
+    flags = _written(models.flag_risks(bundle, features.scored_rows(scored, bundle.per_capita)), "risk-flags")
+    later = table.where(F.col("split") == "test").select(*features.KEYS)
+    held = flags.join(later, features.KEYS, "left_semi").select(
+        F.when(F.col("actual_high"), 3).otherwise(0).alias("actual"), F.col("high_risk_probability").alias("score"))
+    evaluation.threshold_sweep(held, (bundle.threshold,)).show()
+    evaluation.roc_auc(held).show()
+    evaluation.average_precision(held).show()
+    _written(panel.latest_week_rows(flags).where("flagged"), "regions-at-risk")
+    return flags
 
 
 def model_bundle_roundtrip(spark, data_dir, rounds: int = models.BOOST_ROUNDS):
@@ -262,18 +348,19 @@ def feature_importance(spark, data_dir, rounds: int = models.BOOST_ROUNDS):
 
 
 def forecast_latest_week(spark, data_dir, rounds: int = models.BOOST_ROUNDS):
-    p = _panel(spark, data_dir)
+    p = region_week_features(spark, data_dir)
     merged = _merged(spark, data_dir, p)
     fresh = signals.signal_freshness(p, merged).first()
     if fresh is not None and fresh["merged_is_behind"]:
         log.warning("merged table lags the panel by %s days", fresh["lag_days"])
-    _, bundle, _ = severity_bundle(spark, data_dir, rounds)
-    return models.forecast(bundle, features.scoring_features(merged, bundle.per_capita))
+    _, _, path = severity_bundle(spark, data_dir, rounds, merged)
+    bundle = models.load_bundle(spark, path)
+    return _written(models.forecast(bundle, features.scoring_features(merged, bundle.per_capita)), "forecast")
 
 
 def train_forest_model(spark, data_dir):
     labelled = _merged(spark, data_dir).where(F.col("severity_band_next_week").isNotNull())
-    tab = _stage(spark, labelled.join(features.position_split(labelled), features.KEYS))
+    tab = _written(labelled.join(features.position_split(labelled), features.KEYS), "model-table")
     model = models.train_forest(tab.where(F.col("split") == "train"))
     model.write().save(fresh_state_dir(spark, "forest-model"))
     return models.forest_predictions(model, tab.where(F.col("split") == "test"))
@@ -290,17 +377,18 @@ def latest_centroids(spark, data_dir):
 
 
 def backfill_coordinates(spark, data_dir):
-    p = _panel(spark, data_dir)
+    p = region_week_features(spark, data_dir)
     return reports.backfill_coordinates(_merged(spark, data_dir, p), p)
 
 
 def time_series_report(spark, data_dir):
-    p = _panel(spark, data_dir)
-    return reports.time_series_report(_merged(spark, data_dir, p), p)
+    return _report(spark, data_dir).orderBy("country", "admin1", "week")
 
 
 def latest_week_report(spark, data_dir):
-    return reports.latest_week_report(_report(spark, data_dir))
+    latest = _written(reports.latest_week_report(_report(spark, data_dir)), "latest-week")
+    write_jsonl(latest, fresh_state_dir(spark, "latest-week-jsonl"))
+    return latest
 
 
 def top_countries(spark, data_dir):
@@ -308,19 +396,17 @@ def top_countries(spark, data_dir):
 
 
 def demo_reports(spark, data_dir):
-    return reports.demo_reports(_report(spark, data_dir))
+    demo = _written(reports.demo_reports(_report(spark, data_dir)), "demo-series")
+    _written(reports.latest_week_report(demo), "demo-latest")
+    return demo
 
 
 def dashboard_rows(spark, data_dir):
-    return dashboard.dashboard_rows(time_series_report(spark, data_dir))
-
-
-def _dashboard_rows(spark, data_dir):
-    return _stage(spark, dashboard.dashboard_rows(_report(spark, data_dir)))
+    return dashboard.dashboard_rows(_report(spark, data_dir))
 
 
 def dashboard_view(spark, data_dir):
-    return dashboard.dashboard_view(_dashboard_rows(spark, data_dir))
+    return dashboard.dashboard_view(dashboard_rows(spark, data_dir))
 
 
 def dashboard_stats(spark, data_dir):
@@ -346,16 +432,23 @@ def forecast_markers_for(spark, data_dir, forecast: DataFrame) -> DataFrame:
     return maps.forecast_markers(forecast, reports.latest_centroids(region_week_features(spark, data_dir)))
 
 
+def write_layers(markers: DataFrame) -> DataFrame:
+    """The markers by map layer, written as a table."""
+    return _written(maps.risk_layers(markers), "risk-layers")
+
+
 def forecast_markers(spark, data_dir):
     """Markers for the severity model's forecast of the newest week."""
     fc = forecast_latest_week(spark, data_dir).select(
         *features.KEYS, F.col("predicted_severity_label_next_week").alias("label"),
         F.col("predicted_confidence").alias("confidence"))
-    return forecast_markers_for(spark, data_dir, fc)
+    markers = _written(forecast_markers_for(spark, data_dir, fc), "forecast-markers")
+    write_layers(markers)
+    return markers
 
 
 def risk_layers(spark, data_dir):
-    return maps.risk_layers(forecast_markers(spark, data_dir))
+    return write_layers(forecast_markers(spark, data_dir))
 
 
 # -- whole-workflow jobs -------------------------------------------------------

@@ -94,7 +94,7 @@ def read_committed(spark: SparkSession, root: str, table: str, schema: str) -> D
     if not path_exists(spark, path):
         return spark.createDataFrame([], full).drop("attempt")
     rows = spark.read.schema(full).parquet(path)
-    return rows.join(F.broadcast(committed_attempts(spark, root)), ["batch", "attempt"], "left_semi").drop("attempt")
+    return rows.join(committed_attempts(spark, root), ["batch", "attempt"], "left_semi").drop("attempt")
 
 
 def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:

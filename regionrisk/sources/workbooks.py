@@ -92,6 +92,18 @@ def apply_sync(listing: DataFrame, sync: DataFrame, target_folder: str = "raw")
     return kept.unionByName(new_raw.select(*listing.columns))
 
 
+def _snapshot_date(name: str):
+    dated = F.regexp_extract(name, r"up_to-([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
+    return F.when(dated != "", F.try_to_date(dated, "yyyy-MM-dd"))
+
+
+def dated_snapshots(listing: DataFrame, folder: str = "raw") -> DataFrame:
+    """(region, name, snapshot_date) of every snapshot-named file of ``folder`` with a real date in its name."""
+    files = listing.where((F.col("folder") == folder) & F.col("name").rlike(SNAPSHOT_NAME_RE)).select("name").distinct()
+    return files.select(F.substring_index("name", REGION_SEPARATOR, 1).alias("region"), "name",
+                        _snapshot_date("name").alias("snapshot_date")).where(F.col("snapshot_date").isNotNull())
+
+
 def latest_snapshots(listing: DataFrame, folder: str = "raw") -> DataFrame:
     """The newest snapshot of each source region in ``folder``.
 
@@ -108,9 +120,7 @@ def latest_snapshots(listing: DataFrame, folder: str = "raw") -> DataFrame:
     region = F.when(is_snapshot, F.substring_index("name", REGION_SEPARATOR, 1)).otherwise(
         F.regexp_replace("name", r"\.xlsx$", "")
     )
-    dated = F.regexp_extract("name", r"up_to-([0-9]{4}-[0-9]{2}-[0-9]{2})", 1)
-    snap = F.when(dated != "", F.try_to_date(dated, "yyyy-MM-dd"))
-    cands = cands.select(region.alias("region"), "name", snap.alias("snapshot_date"))
+    cands = cands.select(region.alias("region"), "name", _snapshot_date("name").alias("snapshot_date"))
     w = Window.partitionBy("region").orderBy(
         F.col("snapshot_date").desc_nulls_last(), F.col("name").asc()
     )
@@ -151,6 +161,12 @@ def report_skipped(check: DataFrame) -> list[tuple[str, list[str]]]:
     return rows
 
 
+def latest_usable_rows(rows: DataFrame, listing: DataFrame, folder: str = "raw") -> DataFrame:
+    """Rows of each region's newest snapshot as they are, where its header is complete."""
+    check = workbook_schema_check(listing, latest_snapshots(listing, folder), folder)
+    return rows.join(check.where("usable").select(F.col("name").alias("source_file")), "source_file", "left_semi")
+
+
 def ingest_latest_workbooks(rows: DataFrame, listing: DataFrame, folder: str = "raw") -> DataFrame:
     """Rows of each region's newest usable snapshot, with ``week`` parsed to a DATE.
 
