@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from regionrisk.llm import line_dedup, packing, quality_rules, repeats, simhash, source_mix, top_k, toxicity, url_rules, warc
 
 SCHEMA = "doc_id long, text string, source string, n_words string, _stats string, _key string, `a.b` string"
@@ -51,6 +52,15 @@ def test_packing_covers_every_token_without_gaps(docs, texts):
     assert sum(r.length for r in rows) == sum(map(len, ids.values()))
 
 
+def test_packed_documents_carry_their_tokens(spark):
+    docs = spark.createDataFrame([(1, "one two three"), (2, "four " * 1500)], "doc_id long, text string")
+    model = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    ids = collections.defaultdict(list)
+    for r in corpus_pipeline.pack_sequences(spark, docs, "").orderBy("doc_id", "piece").collect():
+        ids[r.doc_id] += r.ids
+    assert ids == {r.doc_id: model.encode(r.text, add_special_tokens=False).ids + [2] for r in docs.collect()}
+
+
 def test_plans_stay_near_the_least_number_of_sequences():
     rng = np.random.default_rng(5)
     for _ in range(20):
