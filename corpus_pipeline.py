@@ -15,6 +15,9 @@ from regionrisk.llm.frames import saved
 from regionrisk.llm.queries import MAX_REPEATED, MIN_WORDS
 from regionrisk.sources.tables import read_table
 
+#: The column that hands the training order from mixing to packing.
+MOMENT = "training_moment"
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that base limits or learned quality rules reject."""
@@ -34,12 +37,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take documents as often as their source's target asks, in training order."""
-    return source_mix.in_training_order(docs, source_mix.mix(docs))
+    return source_mix.in_training_order(docs, source_mix.mix(docs), MOMENT)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pack the documents into sequences of 1024 tokens; each piece carries its token ids."""
-    return packing.pack(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), keep_ids=True)
+    """Pack the documents into sequences of 1024 tokens, numbered in training order; each piece carries its token ids."""
+    return packing.pack_in_order(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), MOMENT)
 
 
 STAGES = [

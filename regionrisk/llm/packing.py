@@ -8,6 +8,9 @@ The plan begins with a dominance reduction: for each length, longest first, a se
 fixed for good where it provably does as well as any other that holds such a piece, either
 because nothing else fits, or because the best partner fills the sequence, or because no
 two pieces together fit in its stead.  What is left is packed best-fit, longest first.
+
+Where the order of training matters, documents are packed in short consecutive runs instead,
+each by a plan of its own.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from regionrisk.llm.frames import saved
+from regionrisk.llm.frames import row_key, saved
 
 #: How the vocabulary splits a text before it merges bytes.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -224,3 +227,62 @@ def pack(documents: DataFrame, ranks: str, capacity: int = 1024, end: int = 2, k
     rows = ranked.select(*kept, "local_rank", "before")
     schema = ", ".join(f"{c} {dict(rows.dtypes)[c]}" for c in kept) + ", sequence_id long, offset long"
     return rows.mapInArrow(run, schema).withColumn("piece", F.col("piece").cast("int"))
+
+
+def _runs(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[pa.Table]:
+    """The pieces of ``batches`` in their order, as tables of ``tokens`` tokens or just above; the last may have fewer."""
+    held: list[pa.RecordBatch] = []
+    size = 0
+    for batch in batches:
+        while batch.num_rows:
+            total = size + np.cumsum(batch["length"].to_numpy())
+            cut = int(np.searchsorted(total, tokens)) + 1
+            held.append(batch.slice(0, cut))
+            if cut > batch.num_rows:
+                size = int(total[-1])
+                break
+            yield pa.Table.from_batches(held)
+            held, size, batch = [], 0, batch.slice(cut)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def pack_in_order(documents: DataFrame, ranks: str, order: str, capacity: int = 1024, end: int = 2, together: int = 256) -> DataFrame:
+    """Pack ``documents`` so that sequences, by ``sequence_id``, follow the column ``order``; columns as ``pack`` with ids.
+
+    Pieces are packed in consecutive runs that fill about ``together`` sequences, so none
+    moves further than that from its place.  Within a run, sequences are numbered by the mean
+    place of their pieces.  Larger runs leave less room unused but keep the order less closely.
+    """
+    pieces = tokenised(documents.orderBy(order, row_key()), ranks, capacity, end, keep_ids=True)
+    kept = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = 0
+        for table in _runs(batches, together * capacity):
+            lengths = table["length"].to_numpy()
+            ranked = np.empty(len(lengths), np.int64)
+            counts = {}
+            for n in np.unique(lengths).tolist():
+                at = np.flatnonzero(lengths == n)
+                ranked[at] = np.arange(len(at))
+                counts[n] = len(at)
+            made = plan(counts, capacity)
+            sequence, offset = made.place(lengths, ranked)
+            mean = np.bincount(sequence, np.arange(len(sequence))) / np.bincount(sequence)
+            number = np.empty(made.sequences, np.int64)
+            number[np.argsort(mean, kind="stable")] = np.arange(done, done + made.sequences)
+            done += made.sequences
+            places = table.select(["part", *kept]).append_column("sequence", pa.array(number[sequence])).append_column("offset", pa.array(offset))
+            yield from places.to_batches()
+
+    types = dict(pieces.dtypes)
+    schema = ", ".join(f"{c} {types[c]}" for c in ["part", *kept]) + ", sequence long, offset long"
+    packed = saved(pieces.mapInArrow(run, schema), "packed-runs")
+    # Parts of the sorted table are numbered in its order; there is one row for each.
+    earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    before = packed.groupBy("part").agg((F.max("sequence") + 1).alias("n")).select(
+        "part", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    return packed.join(F.broadcast(before), "part").select(
+        "doc_id", F.col("piece").cast("int").alias("piece"), "start", "length", "ids_crc32", "ids",
+        (F.col("before") + F.col("sequence")).alias("sequence_id"), "offset")

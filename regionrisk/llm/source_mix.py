@@ -89,14 +89,18 @@ def mix(documents: DataFrame, schedule=SCHEDULE, max_repeats: int = 3, slices: i
         )).otherwise(F.array().cast("array<double>")).alias("positions"))
 
 
-def in_training_order(documents: DataFrame, mixed: DataFrame) -> DataFrame:
+def in_training_order(documents: DataFrame, mixed: DataFrame, moment_as: str | None = None) -> DataFrame:
     """The documents as often as ``mixed`` takes them, sorted by position, with the columns they had.
 
-    Rows that repeat a document whole share its copies.
+    Rows that repeat a document whole share its copies.  A written table does not keep its
+    order when read; ``moment_as`` names a column to add, or replace, with the position.
     """
     key, copies = free_name(documents, "_key"), free_name(documents, "_positions")
     taken = mixed.where("copies > 0").select(
         F.struct("doc_id", "text_hash").alias(key), F.col("positions").alias(copies)).dropDuplicates([key])
     position = free_name(documents, "_position")
+    columns = [named(c) for c in documents.columns if moment_as is None or c.lower() != moment_as.lower()]
+    added = [] if moment_as is None else [F.col(position).alias(moment_as)]
     return (documents.withColumn(key, row_key()).join(taken, key)
-            .withColumn(position, F.explode(copies)).orderBy(position, key).select(*map(named, documents.columns)))
+            .withColumn(position, F.explode(copies)).orderBy(position, key)
+            .select(*columns, *added))

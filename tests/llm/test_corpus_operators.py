@@ -53,7 +53,7 @@ def test_packing_covers_every_token_without_gaps(docs, texts):
 
 
 def test_packed_documents_carry_their_tokens(spark):
-    docs = spark.createDataFrame([(1, "one two three"), (2, "four " * 1500)], "doc_id long, text string")
+    docs = spark.createDataFrame([(1, "one two three"), (2, "four " * 1500)], "doc_id long, text string").withColumn(corpus_pipeline.MOMENT, F.col("doc_id") / 2)
     model = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
     ids = collections.defaultdict(list)
     for r in corpus_pipeline.pack_sequences(spark, docs, "").orderBy("doc_id", "piece").collect():
@@ -61,6 +61,31 @@ def test_packed_documents_carry_their_tokens(spark):
     assert ids == {r.doc_id: model.encode(r.text, add_special_tokens=False).ids + [2] for r in docs.collect()}
 
 
+def test_sequences_follow_the_training_order(spark):
+    rng = np.random.default_rng(7)
+    rows = [(i, "a" + " a" * int(n), f"s{i % 3}") for i, n in enumerate(rng.integers(20, 900, 1500))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    mixed = corpus_pipeline.mix_sources(spark, docs, "")
+    moments = collections.defaultdict(list)
+    for r in mixed.collect():
+        moments[r.doc_id].append(r[corpus_pipeline.MOMENT])
+    found = corpus_pipeline.pack_sequences(spark, mixed, "").collect()
+    sequences = collections.defaultdict(list)
+    for r in found:
+        sequences[r.sequence_id].append(r)
+    assert sorted(sequences) == list(range(len(sequences))) and len(found) == sum(map(len, moments.values()))
+    for pieces in sequences.values():
+        ends = np.cumsum([r.length for r in sorted(pieces, key=lambda r: r.offset)])
+        assert sorted(r.offset for r in pieces) == [0, *ends[:-1]] and ends[-1] <= 1024
+    # Each copy of a document lies near its moment of training.
+    places = collections.defaultdict(list)
+    for r in found:
+        places[r.doc_id].append(r.sequence_id / len(sequences))
+    pairs = [pair for i in moments for pair in zip(sorted(moments[i]), sorted(places[i]), strict=True)]
+    assert np.corrcoef(np.array(pairs).T)[0, 1] > 0.9
+    assert len(sequences) <= 1.05 * sum(r.length for r in found) / 1024
+
+
 def test_plans_stay_near_the_least_number_of_sequences():
     rng = np.random.default_rng(5)
     for _ in range(20):
