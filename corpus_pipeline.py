@@ -26,7 +26,7 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut three-line windows that occur earlier in the corpus."""
+    """Cut three-line windows, and texts of fewer lines, that occur earlier in the corpus."""
     return line_dedup.without_repeated_lines(docs).select(*docs.columns)
 
 

@@ -1,6 +1,6 @@
 """Remove passages of lines that occur earlier in the corpus.
 
-Each run of three consecutive lines is a window.  Windows are hashed and counted over all
+Each run of three consecutive lines is a window; a text of fewer lines is one window as a whole.  Windows are hashed and counted over all
 documents; every occurrence but the first is removed, and overlapping windows merge into
 one removed passage.
 """
@@ -18,21 +18,21 @@ WINDOW = 3
 def _windows(documents: DataFrame) -> DataFrame:
     """(hash, check, place): one row per window with a line that is not blank; place is (document, line number)."""
     lines = documents.select(row_key().alias("key"), F.split("text", "\n").alias("lines"))
-    line = lambda i: F.get("lines", i)
-    hashed = F.transform(F.sequence(F.lit(0), F.size("lines") - WINDOW), lambda i: F.when(
-        F.btrim(F.concat(*[line(i + k) for k in range(WINDOW)]), F.lit(" \t\n\x0b\f\r")) != "",
+    line = lambda i: F.get("lines", i)  # null past the end, which hashes skip: a short text equals none of three lines
+    hashed = F.transform(F.sequence(F.lit(0), F.greatest(F.size("lines") - WINDOW, F.lit(0))), lambda i: F.when(
+        F.btrim(F.concat_ws("", *[line(i + k) for k in range(WINDOW)]), F.lit(" \t\n\x0b\f\r")) != "",
         F.struct(F.xxhash64(*[line(i + k) for k in range(WINDOW)]).alias("hash"),
                  F.hash(*[line(i + k) for k in range(WINDOW)]).alias("check"))))
-    return (lines.where(F.size("lines") >= WINDOW).select("key", F.posexplode(hashed).alias("at", "window"))
+    return (lines.where("lines is not null").select("key", F.posexplode(hashed).alias("at", "window"))
             .where("window is not null").select("window.hash", "window.check", F.struct("key", "at").alias("place")))
 
 
 def without_repeated_lines(documents: DataFrame) -> DataFrame:
-    """``documents`` with each repeated three-line window removed from ``text`` but for its first occurrence.
+    """``documents`` with each repeated window removed from ``text`` but for its first occurrence.
 
     First is the smallest doc_id (null first), then the earliest line.  Lines compare exactly.
-    Texts of fewer than three lines, and null texts, stay as they are; a text may become
-    empty, its row stays.  Rows that repeat a document whole count as one occurrence.
+    A text of one or two lines goes if an earlier text consists of the same lines.  Null texts
+    stay as they are; a text may become empty, its row stays.  Rows that repeat a document whole count as one occurrence.
     The column ``removed_lines`` (underscores added if taken) counts the lines removed.
     """
     windows = _windows(documents)

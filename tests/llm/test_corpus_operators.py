@@ -182,14 +182,21 @@ def test_later_line_windows_are_removed(docs, texts):
             assert got[i].text is None
             continue
         lines, gone = text.split("\n"), set()
-        for at in range(len(lines) - 2):
+        for at in range(max(len(lines) - 2, 1)):
             window = tuple(lines[at : at + 3])
             if "".join(window).strip():
-                gone |= {at, at + 1, at + 2} if window in seen else set()
+                gone |= set(range(at, at + len(window))) if window in seen else set()
                 seen.add(window)
         assert got[i].text == "\n".join(x for k, x in enumerate(lines) if k not in gone) and got[i].removed_lines == len(gone)
 
 
+def test_copies_of_short_texts_are_removed(spark):
+    texts = ["a b", "a b", "c\nd", "c\nd", "c", "a b\nc\nd", "", "", "c\nd\n"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: (r.text, r.removed_lines) for r in line_dedup.without_repeated_lines(docs).collect()}
+    assert got == {i: ("", {1: 1, 3: 2}[i]) if i in (1, 3) else (t, 0) for i, t in enumerate(texts)}
+
+
 def test_near_duplicates_equal_all_pairs(spark):
     rng = np.random.default_rng(6)
     prints = np.unique(np.concatenate([rng.integers(0, 1 << 63, 300), (1 << 40) | (1 << rng.integers(0, 30, 200)) | (1 << rng.integers(0, 30, 200))]))
