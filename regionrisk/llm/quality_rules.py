@@ -48,31 +48,28 @@ def with_statistics(df: DataFrame, into: str, text: str = "text") -> DataFrame:
     """Add the struct column ``into`` with the ``STATISTICS`` of ``text``; a null text counts as empty.
 
     Repeated words are those inside a three-word window that occurs twice or more in the
-    text.  Windows are found by sorting one number per word, hash in the high bits and
-    position in the low ones, so a text of any length takes n log n steps.
+    text.  Windows are found by sorting their 64-bit hashes, each with its position, so a
+    text of any length takes n log n steps.
     """
-    raw, words, lines, marks, bits, windows, packed, again, starts = (free_name(df, f"_{n}") for n in (
-        "raw", "words", "lines", "marks", "bits", "windows", "packed", "again", "starts"))
+    raw, words, lines, marks, windows, placed, again, starts = (free_name(df, f"_{n}") for n in (
+        "raw", "words", "lines", "marks", "windows", "placed", "again", "starts"))
     c = F.col
     trimmed = F.btrim(c(raw), F.lit(SPACES))
-    shift = lambda v, by, left=False: F.call_function("shiftleft" if left else "shiftright", v, by)
     at = lambda array, i: F.get(c(array), i)
     one = df.withColumn(raw, F.coalesce(c(text), F.lit(""))).withColumns({
         words: F.when(trimmed == "", F.array().cast("array<string>")).otherwise(F.split(trimmed, "[ \\t-\\r]+")),
         lines: F.filter(F.split(c(raw), "\n"), lambda x: F.btrim(x, F.lit(SPACES)) != ""),
         marks: F.regexp_replace(raw, f"[^A-Z!?{SYMBOLS}]+", "")})
-    two = one.withColumns({
-        bits: F.length(F.bin(F.size(words).cast("long"))),
-        windows: F.transform(F.slice(c(words), F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))),
-                             lambda w, i: F.xxhash64(w, at(words, i + 1), at(words, i + 2)))})
+    two = one.withColumn(windows, F.transform(
+        F.slice(c(words), F.lit(1), F.greatest(F.size(words) - 2, F.lit(0))),
+        lambda w, i: F.xxhash64(w, at(words, i + 1), at(words, i + 2))))
     # Most texts repeat no window; only the others are sorted.
-    three = two.withColumn(packed, F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.sort_array(
-        F.transform(windows, lambda h, i: shift(h, c(bits), True).bitwiseOR(i.cast("long"))))))
-    same = lambda v, other: F.coalesce(shift(v, c(bits)) == shift(other, c(bits)), F.lit(False))
+    three = two.withColumn(placed, F.when(F.size(F.array_distinct(windows)) < F.size(windows), F.sort_array(
+        F.transform(windows, lambda h, i: F.struct(h.alias("hash"), i.alias("at"))))))
+    same = lambda v, other: F.coalesce(v["hash"] == other["hash"], F.lit(False))
     four = three.withColumn(again, F.filter(
-        c(packed), lambda v, i: same(v, at(packed, i + 1)) | same(v, at(packed, i - 1))))
-    five = four.withColumn(starts, F.sort_array(F.transform(
-        again, lambda v: v.bitwiseAND(shift(F.lit(1).cast("long"), c(bits), True) - 1))))
+        c(placed), lambda v, i: same(v, at(placed, i + 1)) | same(v, at(placed, i - 1))))
+    five = four.withColumn(starts, F.sort_array(F.transform(again, lambda v: v["at"])))
     covered = F.aggregate(F.transform(starts, lambda s, i: F.least(F.lit(3), F.coalesce(at(starts, i + 1) - s, F.lit(3)))),
                           F.lit(0).cast("long"), lambda a, b: a + b)
     count = lambda pattern: F.length(F.regexp_replace(marks, f"[^{pattern}]+", "")).cast("long")
@@ -85,7 +82,7 @@ def with_statistics(df: DataFrame, into: str, text: str = "text") -> DataFrame:
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
         count("!?").alias("n_marks"),
         count("A-Z").alias("n_capitals"),
-    )))).drop(raw, words, lines, marks, bits, windows, packed, again, starts)
+    )))).drop(raw, words, lines, marks, windows, placed, again, starts)
 
 
 def _feature(name: str, stats: str) -> Column:

@@ -147,6 +147,13 @@ def test_text_statistics_equal_brute_force(docs, texts):
         assert (r.n_words, r.word_chars, r.n_repeat_words, r.n_dup_lines) == (len(words), sum(map(len, words)), len(covered), len(lines) - len(set(lines)))
 
 
+def test_windows_of_long_texts_are_told_apart(spark):
+    # Made-up words: the hashes of the first two windows agree in their low 47 bits.
+    words = ["n2881531", "b", "c", "p", "n18250150", "b", "c", "q", "x", "y", "z", "r", "x", "y", "z", *map(str, range(66_000))]
+    docs = spark.createDataFrame([(1, " ".join(words))], "doc_id long, text string")
+    assert quality_rules.with_statistics(docs, "s").first().s.n_repeat_words == 6
+
+
 def test_learned_rules_drop_junk_and_keep_the_rest(spark):
     rng = np.random.default_rng(4)
     rows = [(i, prose(rng, 60) if i % 4 else prose(rng, 60).replace(" ", "## "), "x", None, None, None, None) for i in range(400)]
