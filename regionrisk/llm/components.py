@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +35,17 @@ def components(links: DataFrame) -> DataFrame:
 def _ordered(links: DataFrame) -> DataFrame:
     """Distinct links with the larger node in ``a``, without loops."""
     return links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
+def local_roots(rows: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of ``rows`` row numbers the smallest one that the pairs ``left``, ``right`` connect it to."""
+    root = np.arange(rows)
+    while True:
+        a, b = root[left], root[right]
+        apart = a != b
+        if not apart.any():
+            return root
+        left, right = left[apart], right[apart]
+        np.minimum.at(root, np.maximum(a, b)[apart], np.minimum(a, b)[apart])
+        while (root[root] != root).any():
+            root = root[root]

@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regionrisk.llm import line_dedup, packing, quality_rules, repeats, simhash, source_mix, top_k, toxicity, url_rules, warc
+from regionrisk.llm import (
+    line_dedup, minhash, packing, periodic, quality_rules, repeats, simhash, source_mix, spelling, top_k, toxicity, url_rules, warc,
+)
 from regionrisk.sources.tables import read_table
 
 URL_LIST = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/"), ("block", "net/es/"), ("block", "net/fr/")]
@@ -80,3 +82,28 @@ def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return toxicity.score(documents, model).select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
         F.size("offending").alias("offending_sentences"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the smallest id among its near duplicates: those that share 85 % of their three-word shingles."""
+    found = minhash.near_duplicates(read_table(spark, data_dir, "documents"), percent=85, shingle=3)
+    return found.select("doc_id", "n_shingles", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def spelling_variants(documents: DataFrame) -> DataFrame:
+    """Every word of ``documents`` of seven letters or more that occurs twice, with the spelling it may stand for."""
+    return spelling.variants(documents)
+
+
+def looping_documents(documents: DataFrame) -> DataFrame:
+    """Every document with its longest periodic run, and digests of all its runs and of the text without repetitions.
+
+    Of runs equally long the first counts, then the one with the smaller period; without runs its columns are null.
+    """
+    found = periodic.collapsed(documents)
+    longest = F.array_min(F.transform("runs", lambda r: F.struct((-r["length"]).alias("rank"), r["start"], r["period"])))
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n"))), "")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.col("longest.start").alias("start"), (-F.col("longest.rank")).alias("length"),
+        F.col("longest.period").alias("period"), F.floor(-1000 * F.col("longest.rank") / F.col("longest.period")).alias("exponent_milli"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("collapsed", 256).alias("collapsed_sha256"))
