@@ -80,8 +80,25 @@ def scored_rows(rows: DataFrame, per_capita: str = "zero_safe") -> DataFrame:
                         *[c for c in keep if c == TARGET])
 
 
+def aligned_features(rows: DataFrame, listed: list[str], per_capita: str = "zero_safe") -> DataFrame:
+    """``rows`` with exactly the features that a saved model lists, in its order, before all other columns.
+
+    Features of the training table follow its rules; any other is the column of that name as a
+    number, with missing values as 0, and 0 throughout if there is none.
+    """
+    known = add_model_features(rows.drop(*DERIVED_FEATURES), per_capita)
+    others = [c for c in known.columns if c not in MODEL_FEATURES and c not in listed]
+    return known.select(*[zero_if_missing(F.col(c)).alias(c) if c in known.columns else F.lit(0.0).alias(c) for c in listed],
+                        *others)
+
+
 def week_split(table: DataFrame, test_frac: float = 0.2, min_weeks: int = 5) -> DataFrame:
-    """Keys and 'train'/'test': the first max(1, floor((1 - f) * n)) of n distinct weeks train.
+    """Keys and 'train'/'test' of every row, see ``with_week_split``."""
+    return with_week_split(table, test_frac, min_weeks).select(*KEYS, "split")
+
+
+def with_week_split(table: DataFrame, test_frac: float = 0.2, min_weeks: int = 5) -> DataFrame:
+    """``table`` with ``split``, 'train' or 'test': the first max(1, floor((1 - f) * n)) of n distinct weeks train.
 
     Fails when the table has fewer than ``min_weeks`` distinct weeks.
     """
@@ -93,7 +110,7 @@ def week_split(table: DataFrame, test_frac: float = 0.2, min_weeks: int = 5) ->
         F.lit("need at least %d distinct weeks to split, found " % min_weeks), n.cast("string"))))
     split = F.when(F.col("week_index") <= n_train, F.lit("train")).otherwise(F.lit("test"))
     labelled = idx.select("week", F.coalesce(guard, split).alias("split"))
-    return table.join(F.broadcast(labelled), "week").select(*KEYS, "split")
+    return table.join(F.broadcast(labelled), "week").select(*table.columns, "split")
 
 
 def split_report(split: DataFrame) -> DataFrame:
@@ -105,24 +122,28 @@ def split_report(split: DataFrame) -> DataFrame:
 
 
 def position_split(labelled: DataFrame, frac: float = 0.8) -> DataFrame:
-    """Keys and 'train'/'test' by position in (country, admin1, week) order: first floor(frac * N) train.
+    """Keys and 'train'/'test' of every row, see ``with_position_split``."""
+    return with_position_split(labelled.select(*KEYS), frac).select(*KEYS, "split")
+
+
+def with_position_split(labelled: DataFrame, frac: float = 0.8) -> DataFrame:
+    """``labelled`` with ``split`` by position in (country, admin1, week) order: first floor(frac * N) train.
 
     Rows are numbered inside each region, and each region's offset is the
     running count of all earlier regions (distributed running sums), so no task
     ever sees the whole table.
     """
-    rows = labelled.select(*KEYS)
-    per_region = rows.groupBy("country", "admin1").agg(F.count(F.lit(1)).alias("n"))
+    per_region = labelled.groupBy("country", "admin1").agg(F.count(F.lit(1)).alias("n"))
     offsets = running_sums(per_region, ["country", "admin1"], ["n"]).select(
         "country", "admin1", (F.col("cum_n") - F.col("n")).alias("_offset")
     )
-    n_total = rows.select(F.count(F.lit(1))).scalar()
+    n_total = labelled.select(F.count(F.lit(1))).scalar()
     n_train = F.floor(n_total * F.lit(float(frac)))
     w = Window.partitionBy("country", "admin1").orderBy("week")
-    numbered = rows.join(offsets, ["country", "admin1"]).withColumn(
+    numbered = labelled.join(offsets, ["country", "admin1"]).withColumn(
         "_pos", F.col("_offset") + F.row_number().over(w)
     )
-    return numbered.select(*KEYS, F.when(F.col("_pos") <= n_train, "train").otherwise("test").alias("split"))
+    return numbered.select(*labelled.columns, F.when(F.col("_pos") <= n_train, "train").otherwise("test").alias("split"))
 
 
 def class_weights(train: DataFrame, label: str = "label") -> DataFrame:

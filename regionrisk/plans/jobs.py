@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionrisk.operators import (
-    articles, cleaning, dashboard, evaluation, features, ingest_runs, maps, media, models, panel, reports, revisions,
-    signals,
+    articles, backtests, calibration, cleaning, dashboard, evaluation, explanations, features, ingest_runs, maps, media, models,
+    panel, reports, revisions, signals,
 )
 from regionrisk.session import fresh_state_dir
 from regionrisk.sources import workbooks
@@ -282,8 +282,7 @@ def position_split(spark, data_dir):
 
 def _split_table(spark, data_dir, merged=None):
     feats = model_features(spark, data_dir) if merged is None else features.model_features(merged)
-    feats = _written(feats, "features")
-    return _written(feats.join(features.week_split(feats), features.KEYS), "model-table")
+    return _written(features.with_week_split(_written(feats, "features")), "model-table")
 
 
 def class_weights(spark, data_dir):
@@ -360,12 +359,82 @@ def forecast_latest_week(spark, data_dir, rounds: int = models.BOOST_ROUNDS):
 
 def train_forest_model(spark, data_dir):
     labelled = _merged(spark, data_dir).where(F.col("severity_band_next_week").isNotNull())
-    tab = _written(labelled.join(features.position_split(labelled), features.KEYS), "model-table")
+    tab = _written(features.with_position_split(labelled), "model-table")
     model = models.train_forest(tab.where(F.col("split") == "train"))
     model.write().save(fresh_state_dir(spark, "forest-model"))
     return models.forest_predictions(model, tab.where(F.col("split") == "test"))
 
 
+def backtest_severity_forecasts(spark, data_dir, rounds: int = models.BOOST_ROUNDS):
+    """The weekly forecast replayed over the later weeks, each by a model of what was known then."""
+    merged = _merge(spark, data_dir, backtests.with_label_week(region_week_features(spark, data_dir)))
+    table = _written(backtests.replayed_rows(merged), "replayed-rows")
+    later = table.where("split = 'test'")
+    known = _written(backtests.known_by(table, later.select(F.col("week").alias("as_of")).distinct()), "known-rows")
+    trees = _written(backtests.weekly_trees(known, rounds), "weekly-trees")
+    forecasts = _written(backtests.backtest(later, trees, known.select("as_of", "train_rows").distinct()), "backtest")
+    backtests.backtest_report(forecasts).show(100)
+    return forecasts
+
+
+def choose_severity_model(spark, data_dir, saved: dict[str, str] | None = None, rounds: int = models.BOOST_ROUNDS,
+                          trees: int = models.FOREST_TREES):
+    """Predictions of every saved model on the later weeks; the one with the best macro F1 forecasts the newest week.
+
+    ``saved`` names the folders of further bundles to compare.
+    """
+    merged = _merged(spark, data_dir)
+    _, _, path = severity_bundle(spark, data_dir, rounds, merged)
+    labelled = _written(features.with_week_split(merged.where(F.col("week").isNotNull() & F.col(features.TARGET).isNotNull())), "labelled-rows")
+    forest = models.ForestBundle(models.train_forest(labelled.where("split = 'train'"), trees=trees))
+    forest_path = fresh_state_dir(spark, "forest-bundle")
+    models.save_forest(forest, forest_path)
+    bundles = {name: models.load_bundle(spark, at) for name, at in {"severity": path, "forest": forest_path, **(saved or {})}.items()}
+    found = None
+    for name, bundle in sorted(bundles.items()):  # a few named models
+        own = models.predicted_bands(bundle, labelled.where("split = 'test'")).select(
+            F.lit(name).alias("model"), *features.KEYS, F.col(features.TARGET).cast("int").alias(features.TARGET), "predicted_severity")
+        found = own if found is None else found.unionByName(own)
+    found = _written(found, "model-predictions")
+    scores = models.macro_f1(found, features.TARGET, "predicted_severity", by=("model",)).orderBy(F.desc("macro_f1"), "model")
+    scores.show()
+    for name in bundles:
+        evaluation.classification_report(found.where(F.col("model") == name).select(
+            F.col(features.TARGET).alias("actual"), F.col("predicted_severity").alias("predicted"))).show()
+    best = scores.first()
+    chosen = best["model"] if best else min(bundles)
+    newest = panel.latest_week_rows(merged)
+    _written(models.predicted_bands(bundles[chosen], newest).select(*features.KEYS, "predicted_severity"), "chosen-forecast")
+    return found.withColumn("chosen", F.col("model") == chosen)
+
+
+def calibrate_risk_probability(spark, data_dir, rounds: int = models.BOOST_ROUNDS):
+    """High-risk scores of the later weeks and the newest forecast, with the probability that past weeks give them."""
+    merged = _merged(spark, data_dir)
+    table, bundle, path = severity_bundle(spark, data_dir, rounds, merged)
+    past = calibration.with_roles(table.where("split = 'test'")).withColumn("actual_high", F.col("label") == models.HIGH)
+    coming = features.scored_rows(panel.latest_week_rows(merged).where(F.col(features.TARGET).isNull()), bundle.per_capita).withColumns(
+        {"role": F.lit("forecast"), "actual_high": F.lit(None).cast("boolean")})
+    columns = [*features.KEYS, "role", "actual_high"]
+    scored = models.class_probabilities(bundle, past.select(*columns, *features.MODEL_FEATURES).unionByName(
+        coming.select(*columns, *features.MODEL_FEATURES)))
+    scored = _written(scored.select(*columns, F.col("probability")[models.HIGH].alias("raw_probability")), "raw-probabilities")
+    model = calibration.fit_calibration(scored)
+    model.write().save(f"{path}/calibration")
+    out = _written(calibration.calibrated(model, scored), "calibrated-probabilities")
+    calibration.calibration_errors(out).show()
+    return out
+
+
+def explain_forecast(spark, data_dir, rounds: int = models.BOOST_ROUNDS):
+    """How much each input raises or lowers the high-risk probability of every region in the newest week."""
+    merged = _merged(spark, data_dir)
+    table, bundle, _ = severity_bundle(spark, data_dir, rounds, merged)
+    newest = panel.latest_week_rows(merged)
+    _written(models.forecast(bundle, features.scored_rows(newest, bundle.per_capita)), "forecast")
+    return _written(explanations.contributions(bundle, newest, explanations.typical_values(table.where("split = 'train'"))), "explanations")
+
+
 # -- reports and dashboard -----------------------------------------------------
 
 def first_centroids(spark, data_dir):

@@ -77,7 +77,7 @@ def weekly_risk_refresh(spark: SparkSession, data_dir: str, out_dir: str | None
     signals.missing_by_country(merged).show(truncate=False)
     # 7 train on earlier weeks, evaluate on later ones.
     feats = features.model_features(merged)
-    tab = save(feats.join(features.week_split(feats), features.KEYS), "model_table")
+    tab = save(features.with_week_split(feats), "model_table")
     for r in features.split_report(tab).collect():
         log.info("%s: %s weeks (%s to %s), %s rows", r["split"], r["weeks"], r["first_week"], r["last_week"], r["rows"])
     bundle = models.train_boosted(tab.where(F.col("split") == "train"), rounds=rounds)

@@ -84,7 +84,7 @@ def test_boosted_model_beats_the_majority_class_and_repeats_itself(spark):
     first, second = (models.train_boosted(df, ["a", "b"], rounds=20) for _ in range(2))
     assert (first.nodes == second.nodes).all()
     leaves = {}
-    for k, number, _, feature, *_ in first.nodes:
+    for _, k, number, _, feature, *_ in first.nodes:
         leaves[k, number] = leaves.get((k, number), 0) + (feature < 0)
     assert max(leaves.values()) <= 31
     pred = models.holdout_predictions(first, df)
