@@ -20,7 +20,7 @@ from regionrisk.operators.media import (
     TOPICS, UNIT, media_gaps, metric_column, pending_work_units, processable_counts, resolve_responses, reuse_cached_counts,
 )
 from regionrisk.session import materialised
-from regionrisk.sources.store import commit_attempt, committed_batches, new_attempt, read_committed, write_attempt
+from regionrisk.sources.store import commit_attempt, committed_batches, merge_batches, new_attempt, read_committed, write_attempt
 
 log = logging.getLogger(__name__)
 
@@ -41,10 +41,15 @@ class MediaIngestState:
     """The signal log, done units and count cache: initial tables plus every committed run."""
 
     def __init__(self, spark: SparkSession, root: str, signal_rows: DataFrame, work_done: DataFrame,
-                 count_cache: DataFrame):
-        self.spark, self.root = spark, root.rstrip("/")
+                 count_cache: DataFrame, merge_every: int = 16):
+        self.spark, self.root, self.merge_every = spark, root.rstrip("/"), merge_every
         self.base_log, self.base_done, self.base_cache = signal_rows, work_done, count_cache
 
+    def commit(self, run: int, attempt: str) -> None:
+        """Mark a run as complete; now and then the files of earlier runs are merged."""
+        commit_attempt(self.spark, self.root, run, attempt)
+        merge_batches(self.spark, self.root, {"output": OUTPUT_SCHEMA, "fresh": FRESH_SCHEMA}, self.merge_every)
+
     def next_run(self) -> int:
         runs = committed_batches(self.spark, self.root)
         return (max(runs) if runs else 0) + 1
@@ -95,7 +100,7 @@ def media_ingest_run(state: MediaIngestState, units: DataFrame, responses: DataF
     fresh = counts.where(F.col("source") == "fresh").join(stored.select(*UNIT), UNIT, "left_semi")
     write_attempt(fresh.select("country", "week", "window_days", "topic", "count", now.alias("cached_at")),
                   state.root, "fresh", n, attempt)
-    commit_attempt(spark, state.root, n, attempt)
+    state.commit(n, attempt)
     log.info("media ingest run %d committed", n)
     return stored.select(*UNIT, *[metric_column(t) for t in topics])
 
@@ -132,7 +137,7 @@ def record_signals(state: MediaIngestState, wide: DataFrame, topics=tuple(TOPICS
     )
     write_attempt(out, state.root, "output", n, attempt)
     write_attempt(spark.createDataFrame([], FRESH_SCHEMA), state.root, "fresh", n, attempt)
-    commit_attempt(spark, state.root, n, attempt)
+    state.commit(n, attempt)
     return spark.read.schema(OUTPUT_SCHEMA).parquet(f"{state.root}/output/batch={n}/attempt={attempt}").select(
         *UNIT, *[metric_column(t) for t in topics])
 
@@ -144,7 +149,7 @@ def record_counts(state: MediaIngestState, counts: DataFrame) -> None:
         *UNIT, "topic", "count", F.current_timestamp().alias("cached_at"))
     write_attempt(spark.createDataFrame([], OUTPUT_SCHEMA), state.root, "output", n, attempt)
     write_attempt(fresh, state.root, "fresh", n, attempt)
-    commit_attempt(spark, state.root, n, attempt)
+    state.commit(n, attempt)
 
 
 def repair_media_gaps(state: MediaIngestState, merged: DataFrame, responses: DataFrame) -> DataFrame:

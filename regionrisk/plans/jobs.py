@@ -244,6 +244,14 @@ def topic_counts(spark, data_dir):
                                  _t(spark, data_dir, "topic_terms"), _t(spark, data_dir, "country_aliases"))
 
 
+def evidence_articles(spark, data_dir):
+    """The ten most telling articles behind each unit's count, by topic."""
+    found = _t(spark, data_dir, "articles")
+    matches = articles.unit_article_matches(found, signal_work_units(spark, data_dir), _t(spark, data_dir, "topic_terms"),
+                                            _t(spark, data_dir, "country_aliases"))
+    return articles.evidence_articles(matches, found, _t(spark, data_dir, "topic_terms"))
+
+
 def signals_from_articles(spark, data_dir):
     wide = _written(articles.signals_from_articles(topic_counts(spark, data_dir)), "article-signals")
     ingest_runs.record_signals(_media_state(spark, data_dir), wide)

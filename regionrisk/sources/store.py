@@ -7,6 +7,11 @@ unit of work (an ingest run, a stream micro-batch) writes its rows under
 attempt with the smallest id.  Nothing is ever overwritten or deleted: an
 attempt that stopped half-way is simply never committed, and a batch replayed
 after a failure commits an identical attempt that readers may ignore.
+
+So that a long history is not read as ever more small files, ``merge_batches`` now and then
+writes the rows of all committed batches together under ``_merged/upto=<n>/attempt=<id>``, with a
+marker as its last step.  Readers take the newest finished merge and the batches after it.
+Files can be laid out by a column, such as the week; a filter on it then skips the others.
 """
 
 from __future__ import annotations
@@ -34,71 +39,80 @@ def glob_paths(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in (found or []))
 
 
-def fingerprint(spark: SparkSession, paths: list[str]) -> str:
-    """Sizes and modification times of every file under ``paths``: a cheap identity of input data."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    parts = []
-    for path in paths:
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(conf)
-        if not fs.exists(p):
-            parts.append(f"{path}:missing")
-            continue
-        it = fs.listFiles(p, True)
-        while it.hasNext():
-            st = it.next()
-            parts.append(f"{st.getPath().toString()}:{st.getLen()}:{st.getModificationTime()}")
-    return "|".join(sorted(parts))
+def new_attempt() -> str:
+    return uuid.uuid4().hex
 
 
-def committed(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark write to ``path`` finished (its _SUCCESS marker exists)."""
-    return path_exists(spark, f"{path}/_SUCCESS")
+def _write(df: DataFrame, path: str, by: str | None) -> None:
+    if by:
+        df.repartition(by).write.mode("errorifexists").partitionBy(by).parquet(path)
+    else:
+        df.write.mode("errorifexists").parquet(path)
 
 
-def new_attempt() -> str:
-    return uuid.uuid4().hex
+def write_attempt(df: DataFrame, root: str, table: str, batch: int, attempt: str, by: str | None = None) -> None:
+    """Write one attempt's rows of ``table`` for ``batch`` (a new folder, never overwritten), in a folder for each value of ``by``."""
+    _write(df, f"{root}/{table}/batch={batch}/attempt={attempt}", by)
 
 
-def write_attempt(df: DataFrame, root: str, table: str, batch: int, attempt: str) -> None:
-    """Write one attempt's rows of ``table`` for ``batch`` (a new folder, never overwritten)."""
-    df.write.mode("errorifexists").parquet(f"{root}/{table}/batch={batch}/attempt={attempt}")
+def _mark(spark: SparkSession, path: str) -> None:
+    spark.range(1).write.mode("errorifexists").parquet(path)
 
 
 def commit_attempt(spark: SparkSession, root: str, batch: int, attempt: str) -> None:
     """Mark an attempt as complete; written after all of its tables."""
-    spark.range(1).select(F.lit(batch).cast("bigint").alias("b")).write.mode("errorifexists").parquet(
-        f"{root}/_commits/batch={batch}/attempt={attempt}")
+    _mark(spark, f"{root}/_commits/batch={batch}/attempt={attempt}")
 
 
-def committed_attempts(spark: SparkSession, root: str) -> DataFrame:
-    """(batch, attempt) of the first committed attempt of every batch."""
-    path = f"{root}/_commits"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], "batch BIGINT, attempt STRING")
-    marks = spark.read.schema("b BIGINT, batch BIGINT, attempt STRING").parquet(path)
-    return marks.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+def _marked(spark: SparkSession, folder: str, key: str) -> dict[int, str]:
+    """The smallest finished attempt of every number under ``folder``, from the names of the markers."""
+    found: dict[int, str] = {}
+    for path in glob_paths(spark, f"{folder}/{key}=*/attempt=*/_SUCCESS"):
+        number, _, attempt = path.rsplit(f"/{key}=", 1)[1].removesuffix("/_SUCCESS").partition("/attempt=")
+        found[int(number)] = min(attempt, found.get(int(number), attempt))
+    return found
 
 
 def committed_batches(spark: SparkSession, root: str) -> list[int]:
     """Sorted numbers of the committed batches (one small listing of markers)."""
-    return sorted(int(p.rsplit("batch=", 1)[1].split("/")[0])
-                  for p in glob_paths(spark, f"{root}/_commits/batch=*/attempt=*/_SUCCESS"))
+    return sorted(_marked(spark, f"{root}/_commits", "batch"))
+
+
+def _last_merge(spark: SparkSession, root: str) -> tuple[int, str]:
+    """The newest finished merge: the last batch it holds and its folder; batch -1 if there is none."""
+    merges = _marked(spark, f"{root}/_merges", "upto")
+    last = max(merges, default=-1)
+    return last, f"{root}/_merged/upto={last}/attempt={merges.get(last)}"
 
 
 def read_committed(spark: SparkSession, root: str, table: str, schema: str) -> DataFrame:
     """Rows of ``table`` from committed attempts only, with their ``batch`` number."""
-    path = f"{root}/{table}"
-    full = schema + ", batch BIGINT, attempt STRING"
-    if not path_exists(spark, path):
-        return spark.createDataFrame([], full).drop("attempt")
-    rows = spark.read.schema(full).parquet(path)
-    return rows.join(committed_attempts(spark, root), ["batch", "attempt"], "left_semi").drop("attempt")
-
-
-def read_parts(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """The Parquet table at ``path`` or an empty frame of ``schema`` when nothing is written yet."""
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
+    names = [c.split(" ")[0] for c in schema.split(", ")]
+    last, merged = _last_merge(spark, root)
+    later = [f"{root}/{table}/batch={b}/attempt={a}" for b, a in sorted(_marked(spark, f"{root}/_commits", "batch").items()) if b > last]
+    parts = []
+    if last >= 0:
+        parts.append(spark.read.schema(f"{schema}, of_batch BIGINT").parquet(f"{merged}/{table}").select(*names, F.col("of_batch").alias("batch")))
+    if later:
+        parts.append(spark.read.schema(f"{schema}, batch BIGINT, attempt STRING").option("basePath", f"{root}/{table}").parquet(*later)
+                     .select(*names, "batch"))
+    if not parts:
+        return spark.createDataFrame([], f"{schema}, batch BIGINT")
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def merge_batches(spark: SparkSession, root: str, schemas: dict[str, str], every: int = 16, by: str | None = None) -> bool:
+    """Write the rows of all committed batches together once ``every`` batches lie after the last merge.
+
+    ``schemas`` has each table of the state.  Readers go on with the earlier files until the merge is
+    marked as finished, so a stop on the way loses nothing.
+    """
+    batches = committed_batches(spark, root)
+    if len([b for b in batches if b > _last_merge(spark, root)[0]]) < every:
+        return False
+    attempt = new_attempt()
+    for table, schema in schemas.items():
+        rows = read_committed(spark, root, table, schema).withColumnRenamed("batch", "of_batch")
+        _write(rows if by else rows.coalesce(32), f"{root}/_merged/upto={batches[-1]}/attempt={attempt}/{table}", by)
+    _mark(spark, f"{root}/_merges/upto={batches[-1]}/attempt={attempt}")
+    return True

@@ -9,6 +9,9 @@ batches (``maxFilesPerTrigger``).  Each micro-batch:
    topics are decided and that no earlier batch emitted;
 3. commits the attempt.
 
+State is laid out by week, and a batch reads only the weeks it touches.  Files of
+earlier batches are merged now and then, so their number stays bounded.
+
 Writes are write-once attempts (``regionrisk.sources.store``): a batch replayed
 after a failure -- Spark replays the same files under the same batch id --
 writes an identical attempt and readers keep one committed attempt per batch.
@@ -18,13 +21,15 @@ depend on batch sizes, arrival order, repeats or restarts.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regionrisk.operators.media import (
     CANDIDATE_KEY, TOPICS, UNIT, classify_candidates, decide_counts, metric_column, pivot_counts,
 )
-from regionrisk.sources.store import commit_attempt, new_attempt, read_committed, write_attempt
+from regionrisk.sources.store import commit_attempt, merge_batches, new_attempt, read_committed, write_attempt
 
 RESPONSE_SCHEMA = ("country STRING, week DATE, window_days INT, topic STRING, candidate_rank INT, http_status INT, "
                    "content_type STRING, body STRING, fetched_at TIMESTAMP")
@@ -54,22 +59,30 @@ def decided_units(cands: DataFrame, aliases: DataFrame, topics=tuple(TOPICS)) ->
     return pivot_counts(counts, topics=topics)
 
 
+def earlier_rows(spark: SparkSession, state_dir: str, table: str, schema: str, batch_id: int, weeks: list[dt.date]) -> DataFrame:
+    """Rows of ``table`` that batches before ``batch_id`` wrote for ``weeks``; files of other weeks are not read."""
+    return read_committed(spark, state_dir, table, schema).where(F.col("week").isin(weeks) & (F.col("batch") < batch_id)).drop("batch")
+
+
 def incremental_signals(spark: SparkSession, landing: str, state_dir: str, aliases: DataFrame,
-                        max_files_per_trigger: int = 1, topics=tuple(TOPICS), schema: str = RESPONSE_SCHEMA) -> DataFrame:
+                        max_files_per_trigger: int = 1, topics=tuple(TOPICS), schema: str = RESPONSE_SCHEMA,
+                        merge_every: int = 16) -> DataFrame:
     """Process every landed file not yet seen, then return all units emitted so far (one row each)."""
     def process(batch: DataFrame, batch_id: int) -> None:
         s, attempt = batch.sparkSession, new_attempt()
-        write_attempt(classify_candidates(batch), state_dir, "candidates", batch_id, attempt)
+        write_attempt(classify_candidates(batch), state_dir, "candidates", batch_id, attempt, by="week")
         mine = s.read.schema(CANDIDATE_SCHEMA).parquet(
             f"{state_dir}/candidates/batch={batch_id}/attempt={attempt}")
-        earlier = read_committed(s, state_dir, "candidates", CANDIDATE_SCHEMA).where(F.col("batch") < batch_id)
+        weeks = [r.week for r in mine.select("week").distinct().collect()]  # the calendar bounds them
+        earlier = earlier_rows(s, state_dir, "candidates", CANDIDATE_SCHEMA, batch_id, weeks)
         touched = mine.select(*UNIT).distinct()
         # Landed copies of a candidate are identical, so any one of them stands for all.
-        scope = earlier.drop("batch").unionByName(mine).join(touched, UNIT, "left_semi").dropDuplicates(CANDIDATE_KEY)
-        emitted = read_committed(s, state_dir, "emitted", EMITTED_SCHEMA).where(F.col("batch") < batch_id)
+        scope = earlier.unionByName(mine).join(touched, UNIT, "left_semi").dropDuplicates(CANDIDATE_KEY)
+        emitted = earlier_rows(s, state_dir, "emitted", EMITTED_SCHEMA, batch_id, weeks)
         new = decided_units(scope, aliases, topics).join(emitted.select(*UNIT), UNIT, "left_anti")
-        write_attempt(new, state_dir, "emitted", batch_id, attempt)
+        write_attempt(new, state_dir, "emitted", batch_id, attempt, by="week")
         commit_attempt(s, state_dir, batch_id, attempt)
+        merge_batches(s, state_dir, {"candidates": CANDIDATE_SCHEMA, "emitted": EMITTED_SCHEMA}, merge_every, by="week")
 
     stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
               .parquet(landing))

@@ -67,3 +67,56 @@ def test_streaming_topic_counts_restart_with_late_and_repeated_articles(spark, t
     got = stream_articles.streaming_topic_counts(spark, f"{tmp_dir}/land/*", state, units, topics, aliases)
     counts = {r.topic: r.article_count for r in got.collect()}
     assert counts == {"violence": 2, "protest": 1, "rebellion": 0}
+
+
+def test_countries_added_later_get_their_earlier_articles(spark, tmp_dir):
+    import datetime as dt
+    week = dt.date(2025, 12, 27)
+    units = spark.createDataFrame([("Velmora", week, 30), ("Oru", week, 30), ("Tesk", week, 30)], "country string, week date, window_days int")
+    topics = spark.createDataFrame([("violence", ["raid", "armed band"])], "topic string, terms array<string>")
+    aliases = spark.createDataFrame([("Oru", 0, ["Republic of Oru"])], "country string, candidate_rank int, terms array<string>")
+    schema = "article_id bigint, published_at timestamp, source string, title string, text string"
+    # Invented article texts for the test.
+    texts = ["Velmora raid", "an armed band in the Republic of Oru", "Tesk and Velmora: raid", "Tesk raid"]
+    rows = spark.createDataFrame([(i, dt.datetime(2025, 12, 10 + i), "s", "t", t) for i, t in enumerate(texts)], schema)
+
+    def run(landed, countries):
+        for i in landed:
+            rows.where(f"article_id = {i}").coalesce(1).write.parquet(f"{tmp_dir}/land/{i}")
+        asked = units.where(units.country.isin(countries))
+        got = stream_articles.streaming_topic_counts(spark, f"{tmp_dir}/land/*", f"{tmp_dir}/state", asked, topics, aliases, merge_every=2)
+        so_far = spark.read.schema(schema).parquet(f"{tmp_dir}/land/*")
+        assert sorted(got.collect()) == sorted(articles.topic_counts(so_far, asked, topics, aliases).collect())
+        return {r.country: r.article_count for r in got.collect()}
+
+    assert run([0, 1], ["Velmora"]) == {"Velmora": 1}
+    assert run([2], ["Velmora", "Oru"]) == {"Velmora": 2, "Oru": 1}
+    assert run([3], ["Oru", "Tesk"]) == {"Oru": 1, "Tesk": 2}
+    assert run([], ["Velmora", "Oru", "Tesk"]) == {"Velmora": 2, "Oru": 1, "Tesk": 2}
+
+
+def test_merged_state_is_read_instead_of_its_batches(spark, tmp_dir):
+    from regionrisk.sources import store
+    schema = "week DATE, n BIGINT"
+
+    def add(batch, attempt="a"):
+        rows = spark.sql(f"select date'2025-01-04' + {batch % 2} * 7 as week, {batch}L as n")
+        store.write_attempt(rows, tmp_dir, "numbers", batch, attempt, by="week")
+        store.commit_attempt(spark, tmp_dir, batch, attempt)
+
+    read = lambda: store.read_committed(spark, tmp_dir, "numbers", schema)
+    assert read().isEmpty()
+    for batch in range(4):
+        add(batch)
+    assert not store.merge_batches(spark, tmp_dir, {"numbers": schema}, every=5, by="week")
+    # A merge that stopped half-way is not read.
+    read().withColumnRenamed("batch", "of_batch").limit(1).write.parquet(f"{tmp_dir}/_merged/upto=3/attempt=0/numbers")
+    assert {(r.n, r.batch) for r in read().collect()} == {(i, i) for i in range(4)}
+    assert store.merge_batches(spark, tmp_dir, {"numbers": schema}, every=4, by="week")
+    add(4)
+    add(2, "late")  # a batch replayed after it was merged
+    assert {(r.n, r.batch) for r in read().collect()} == {(i, i) for i in range(5)} and read().count() == 5
+    files = read().where("week = '2025-01-11'").inputFiles()
+    assert len(read().inputFiles()) == 3 and not any("batch=0" in f for f in files)
+    plan = read().where("week = '2025-01-11'")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("PartitionFilters: [isnotnull(week") == 2
