@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from regionrisk.operators import (
     articles, backtests, calibration, cleaning, dashboard, evaluation, explanations, features, ingest_runs, maps, media, models,
-    panel, reports, revisions, signals,
+    panel, panel_updates, region_names, reports, revisions, signals,
 )
 from regionrisk.session import fresh_state_dir
 from regionrisk.sources import workbooks
@@ -114,6 +114,21 @@ def region_week_features(spark, data_dir):
     return _written(panel.region_week_features(_clean(spark, data_dir)), "panel")
 
 
+def apply_new_workbooks(spark, data_dir):
+    """Copy new workbooks into the raw folder's listing and update the stored panel; the region-weeks that differ."""
+    rows, listing = _t(spark, data_dir, "conflict_rows"), _t(spark, data_dir, "workbook_files")
+    root = fresh_state_dir(spark, "stored-panel")
+    first = _written(panel_updates.panel_of(rows, listing), "panel")
+    panel_updates.store_regions(first, first.select(*panel.REGION).distinct(), root)
+    updated = _written(workbooks.apply_sync(listing, workbooks.sync_new_workbooks(listing)), "listing")
+    return panel_updates.update_panel(rows, listing, updated, root)
+
+
+def reconcile_region_spellings(spark, data_dir):
+    """Regions whose history is split over several spellings, with one spelling proposed for each."""
+    return _written(region_names.reconciled_spellings(region_week_features(spark, data_dir)), "region-spellings")
+
+
 def panel_summary(spark, data_dir):
     return panel.panel_summary(region_week_features(spark, data_dir))
 

@@ -6,7 +6,7 @@ files of several folders (folder, name, length, modified_at, header) and a rows
 table holds the decoded sheet rows of every snapshot, tagged with ``source_file``.
 File choice happens on the small listing; the large rows table is only touched by
 one semi join, so at scale the scan reads nothing but the chosen snapshots
-(partition the rows table by ``source_file`` to let dynamic pruning skip files).
+(``write_by_workbook`` lays the rows out so that dynamic pruning skips the others).
 """
 
 from __future__ import annotations
@@ -161,10 +161,24 @@ def report_skipped(check: DataFrame) -> list[tuple[str, list[str]]]:
     return rows
 
 
+def usable_snapshots(listing: DataFrame, folder: str = "raw") -> DataFrame:
+    """(source_file): each region's newest snapshot, where its header is complete."""
+    check = workbook_schema_check(listing, latest_snapshots(listing, folder), folder)
+    return check.where("usable").select(F.col("name").alias("source_file"))
+
+
+def write_by_workbook(rows: DataFrame, path: str, files: int = 16) -> None:
+    """Write decoded rows to a new table with a folder for each workbook, of up to ``files`` files.
+
+    A job that reads the newest snapshots then skips the folders of all others.
+    """
+    spread = F.pmod(F.xxhash64("week", "country", "admin1"), F.lit(files))
+    rows.repartition("source_file", spread).write.mode("errorifexists").partitionBy("source_file").parquet(path)
+
+
 def latest_usable_rows(rows: DataFrame, listing: DataFrame, folder: str = "raw") -> DataFrame:
     """Rows of each region's newest snapshot as they are, where its header is complete."""
-    check = workbook_schema_check(listing, latest_snapshots(listing, folder), folder)
-    return rows.join(check.where("usable").select(F.col("name").alias("source_file")), "source_file", "left_semi")
+    return rows.join(usable_snapshots(listing, folder), "source_file", "left_semi")
 
 
 def ingest_latest_workbooks(rows: DataFrame, listing: DataFrame, folder: str = "raw") -> DataFrame:
