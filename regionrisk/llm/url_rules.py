@@ -3,6 +3,10 @@
 The urls that the list decides are labelled examples.  FP-growth finds combinations of url
 tokens that go with a verdict; combinations with enough support and confidence become
 rules.  They are matched through an inverted index from token to rule.
+
+FP-growth lists every combination, which doubles with each token that others always come with.
+So tokens that occur in the same examples are one item, which any of them stands for, and
+an example takes part with its most telling items only.
 """
 
 from __future__ import annotations
@@ -43,23 +47,45 @@ def url_tokens(host: Column, path: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(F.concat(labels, segments), lambda x: ~x.isin("host:", "path:"))))
 
 
-def mine(examples: DataFrame, min_support: float = 0.005, min_confidence: float = 0.8) -> DataFrame:
-    """Association rules from ``examples`` (tokens, verdict): rule_id, tokens, verdict, confidence, support."""
-    baskets = examples.select(F.array_append("tokens", F.concat(F.lit("verdict:"), "verdict")).alias("items"))
+def frequent_items(examples: DataFrame, min_support: float) -> DataFrame:
+    """(token, item, telling): the tokens in enough of ``examples`` (tokens, verdict), few as each example has few.
+
+    Tokens that occur in the same examples share an ``item``, the smallest of them.  ``telling`` is the share of
+    its examples that have their most common verdict, then their number.
+    """
+    least = examples.select(F.count("*") * min_support).scalar()
+    counts = [F.count_if(F.col("verdict") == v) for v in VERDICTS]
+    found = examples.select(F.explode("tokens").alias("token"), "verdict", F.xxhash64("tokens").cast("decimal(20,0)").alias("place")).groupBy("token").agg(
+        F.count("*").alias("n"), F.sum("place").alias("places"), F.greatest(*counts).alias("agreeing")).where(F.col("n") >= least)
+    same = found.groupBy("n", "places").agg(F.min("token").alias("item"), F.collect_list("token").alias("tokens"),
+                                            F.first(F.struct(F.col("agreeing") / F.col("n"), "n")).alias("telling"))
+    return same.select(F.explode("tokens").alias("token"), "item", "telling")
+
+
+def mine(examples: DataFrame, items: DataFrame, min_support: float = 0.005, min_confidence: float = 0.8, most_items: int = 10) -> DataFrame:
+    """Association rules from ``examples`` (tokens, verdict): rule_id, items, verdict, confidence, support.
+
+    No rule has more than ``most_items`` items: of an example with more, the most telling are mined.
+    """
+    numbered = examples.withColumn("example", F.monotonically_increasing_id())
+    telling = numbered.select("example", "verdict", F.explode_outer("tokens").alias("token")).join(F.broadcast(items), "token", "left")
+    best = F.slice(F.sort_array(F.collect_set(F.when(F.col("item").isNotNull(), F.struct("telling", "item"))), asc=False), 1, most_items)
+    baskets = telling.groupBy("example", "verdict").agg(best.alias("best")).select(
+        F.array_append("best.item", F.concat(F.lit("verdict:"), "verdict")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
     consequent = F.element_at("consequent", 1)
     return model.associationRules.where(F.startswith(consequent, F.lit("verdict:"))).select(
-        F.xxhash64(F.array_sort("antecedent"), consequent).alias("rule_id"), F.col("antecedent").alias("tokens"),
+        F.xxhash64(F.array_sort("antecedent"), consequent).alias("rule_id"), F.col("antecedent").alias("items"),
         F.substring(consequent, len("verdict:") + 1, 100).alias("verdict"), "confidence", "support")
 
 
-def matched(token_sets: DataFrame, rules: DataFrame) -> DataFrame:
-    """(tokens, mined): the verdict of the most confident rule whose tokens are all in the set; sets without one are left out."""
-    index = rules.select("rule_id", F.size("tokens").alias("needed"), F.explode("tokens").alias("token"),
+def matched(token_sets: DataFrame, items: DataFrame, rules: DataFrame) -> DataFrame:
+    """(tokens, mined): the verdict of the most confident rule whose items are all in the set; sets without one are left out."""
+    index = rules.select("rule_id", F.size("items").alias("needed"), F.explode("items").alias("item"),
                          F.struct("confidence", "support", "verdict", "rule_id").alias("rank"))
-    hits = token_sets.select("tokens", F.explode("tokens").alias("token")).join(index, "token")
-    full = hits.groupBy("tokens", "rule_id").agg(F.count("*").alias("hit"), F.first("needed").alias("needed"),
-                                                 F.first("rank").alias("rank")).where("hit = needed")
+    held = token_sets.select("tokens", F.explode("tokens").alias("token")).join(F.broadcast(items), "token").select("tokens", "item").distinct()
+    full = held.join(index, "item").groupBy("tokens", "rule_id").agg(F.count("*").alias("hit"), F.first("needed").alias("needed"),
+                                                                   F.first("rank").alias("rank")).where("hit = needed")
     return full.groupBy("tokens").agg(F.max("rank")["verdict"].alias("mined"))
 
 
@@ -75,12 +101,13 @@ def judge(pages: DataFrame, rules: list[tuple[str, str]], otherwise: str = "allo
     found = saved(parsed.withColumn("listed", listed(rules, F.col("host"), F.col("path"))).withColumn(
         "tokens", url_tokens(F.col("host"), F.col("path"))), "judged-urls")
     examples = found.where("listed is not null").select("tokens", "listed.verdict")
-    mined = saved(mine(examples, min_support, min_confidence), "url-rules") if not examples.isEmpty() else None
     open_urls = found.where("listed is null")
-    if mined is None:
+    if examples.isEmpty():
         verdicts = open_urls.withColumn("mined", F.lit(None).cast("string"))
     else:
-        verdicts = open_urls.join(matched(open_urls.select("tokens").distinct(), mined), "tokens", "left")
+        items = saved(frequent_items(examples, min_support), "url-items")
+        rules_found = saved(mine(examples, items, min_support, min_confidence), "url-rules")
+        verdicts = open_urls.join(matched(open_urls.select("tokens").distinct(), items, rules_found), "tokens", "left")
     columns = ["page_id", "url", "host", "path"]
     return found.where("listed is not null").select(*columns, "listed.rule", "listed.verdict").unionByName(
         verdicts.select(*columns, F.lit(None).cast("string").alias("rule"), F.coalesce("mined", F.lit(otherwise)).alias("verdict")))
