@@ -51,14 +51,35 @@ def moment(start: Column, end: Column, share: Column) -> Column:
     return share * (start + end) / (start + F.sqrt(start * start + (end * end - start * start) * share))
 
 
+def _fitting(placed: DataFrame, rounds: int = 4) -> DataFrame:
+    """(source_no, key): a few documents of each source whose choice is reversed to bring it to its budget.
+
+    Where the first documents fall short others are added, and where they exceed the budget some are left
+    out.  Each round takes the largest document that still fits.  At the end the smallest one is taken as
+    well, if that comes nearer to the budget.
+    """
+    taken = F.coalesce(F.sum(F.when(F.col("first"), F.col("size"))), F.lit(0))
+    left = placed.groupBy("source_no").agg(F.abs(F.first("budget") - taken).alias("left"))
+    chosen = left.select("source_no", "left", F.array().cast(f"array<{placed.schema['key'].dataType.simpleString()}>").alias("chosen"))
+    for number in range(rounds + 1):
+        most, sign = (F.col("left"), 1) if number < rounds else (2 * F.col("left") - 0.01, -1)
+        fits = placed.where((F.col("first") == F.col("most_of_it")) & (F.col("size") > 0)).join(chosen, "source_no").where(
+            (F.col("size") <= most) & ~F.array_contains("chosen", F.col("key")))
+        best = fits.groupBy("source_no").agg(F.max(F.struct((sign * F.col("size")).alias("rank"), "place", "key")).alias("best"))
+        chosen = saved(chosen.join(best, "source_no", "left").select(
+            "source_no", (F.col("left") - F.coalesce(F.abs("best.rank"), F.lit(0))).alias("left"),
+            F.when(F.col("best").isNull(), F.col("chosen")).otherwise(F.array_append("chosen", F.col("best.key"))).alias("chosen")), "mix-filling")
+    return chosen.select("source_no", F.explode("chosen").alias("key"))
+
+
 def mix(documents: DataFrame, schedule=SCHEDULE, max_repeats: int = 3, slices: int = 256) -> DataFrame:
     """One row per document: doc_id, text_hash, size, source_size, target, copies and positions.
 
     ``size`` is the number of words of the text (null: 0) and ``positions`` has the moment
     of training, in 0..1, of each copy.  A source whose target is r times its words is
     taken floor(r) times as a whole; the rest comes from the documents that are first in
-    the order of a hash, so the words taken differ from the target by half a document at
-    most.  Documents without words are not taken.  Reruns give the same rows.
+    the order of a hash, and a few others are added or left out to come near the target.
+    Documents without words are not taken.  Reruns give the same rows.
 
     Running sums of a source are made in ``slices`` ranges of the hash, so no task has to
     take a whole source.
@@ -75,10 +96,18 @@ def mix(documents: DataFrame, schedule=SCHEDULE, max_repeats: int = 3, slices: i
     starts = slice_sizes.select("source_no", "slice", F.coalesce(F.sum("slice_size").over(earlier), F.lit(0)).alias("slice_start"))
     inside = Window.partitionBy("source_no", "slice").orderBy("place", "key", "size").rowsBetween(Window.unboundedPreceding, 0)
     middle = F.col("slice_start") + F.sum("size").over(inside) - F.col("size") / 2
-    placed = numbered.join(starts, ["source_no", "slice"]).withColumn("middle", middle)
     ratio = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
     whole = F.floor(ratio)
-    extra = (F.col("middle") <= (ratio - whole) * F.col("source_size")).cast("int")
+    # Shares are doubles, so a target that is a whole number of words may come out a little short.
+    budget = (ratio - whole) * F.col("source_size") + 0.001
+    # Small documents to correct with are plentiful on the larger side: among those taken, if most are.
+    reached = F.when(F.col("most_of_it"), F.col("middle") - F.col("size") / 2 < F.col("budget")).otherwise(
+        F.col("middle") + F.col("size") / 2 <= F.col("budget"))
+    placed = saved(numbered.join(starts, ["source_no", "slice"]).withColumn("middle", middle).withColumn("budget", budget).withColumn(
+        "most_of_it", ratio - whole > 0.5).withColumn("first", reached), "mix-places")
+    fill = _fitting(placed).withColumn("reversed", F.lit(True))
+    placed = placed.join(fill, ["source_no", "key"], "left")
+    extra = (F.col("first") != F.col("reversed").isNotNull()).cast("int")
     copies = F.when(F.col("size") > 0, F.least(whole + extra, F.lit(max_repeats))).otherwise(0).cast("int")
     share = lambda copy: F.least((copy * F.col("source_size") + F.col("middle")) / F.col("target"), F.lit(1.0))
     return placed.withColumn("copies", copies).select(

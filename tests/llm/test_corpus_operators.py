@@ -1,8 +1,10 @@
 """Corpus operators against brute force on small tables that the tests build."""
 
 import collections
+import itertools
 import os
 import re
+import time
 import zlib
 
 import numpy as np
@@ -123,6 +125,36 @@ def test_urls_are_judged_by_list_then_by_mined_rules(spark):
     assert url_rules.judge(pages.limit(0), rules).count() == 0
 
 
+def test_mined_verdicts_equal_those_of_all_combinations(spark):
+    rng = np.random.default_rng(11)
+    paths = ["/".join(rng.choice(list("abcde"), rng.integers(1, 5), replace=False)) for _ in range(300)]
+    urls = [f"http://{'good' if ('a' in p) == (rng.random() < 0.9) else 'bad'}/{p}" if i < 200 else f"http://open/{p}" for i, p in enumerate(paths)]
+    tokens = [frozenset(["host:" + u.split("/")[2], *("path:" + t for t in p.split("/"))]) for u, p in zip(urls, paths, strict=True)]
+    allowed = ["//good" in u for u in urls[:200]]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    got = {r.page_id: r.verdict for r in url_rules.judge(pages, [("allow", "good/"), ("block", "bad/")], "none", 0.05, 0.7).collect()}
+    for i in range(200, 300):
+        best = {}
+        for n in range(1, len(tokens[i]) + 1):
+            for some in itertools.combinations(tokens[i], n):
+                hits = [a for t, a in zip(tokens, allowed, strict=False) if t.issuperset(some)]
+                for verdict, count in (("allow", sum(hits)), ("block", len(hits) - sum(hits))):
+                    if count >= 0.05 * 200 and count >= 0.7 * len(hits):
+                        best.setdefault((count / len(hits), count), set()).add(verdict)
+        assert got[i] in (best[max(best)] if best else {"none"})
+
+
+def test_long_shared_paths_do_not_slow_mining(spark):
+    shared = "/".join(f"s{c}" for c in "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMN")
+    # Of the second group each url lacks one segment, so that no two segments lie in the same urls.
+    urls = [f"http://x.com/{shared}/{i}" for i in range(20)] + [f"http://y.net/{shared.replace(f'/s{c}', '')}" for c in "bcdefghijklmnopqrstu"]
+    urls += [f"http://w.org/{shared}", "http://w.org/sa", "http://w.org/other"] + [f"http://x.com/{i}" for i in range(300)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    start = time.monotonic()
+    got = {r.page_id: r.verdict for r in url_rules.judge(pages, [("allow", "com/"), ("block", "net/")]).collect()}
+    assert len(got) == len(urls) and set(got.values()) == {"allow", "block"} and time.monotonic() - start < 60
+
+
 def test_mix_meets_targets(spark):
     rows = [(i, "w " * (1 + i % 9), f"s{i % 4}" if i % 50 else None, None, None, None, None) for i in range(2000)]
     docs = spark.createDataFrame(rows, SCHEMA)
@@ -136,6 +168,25 @@ def test_mix_meets_targets(spark):
     assert source_mix.mix(docs.limit(0)).count() == 0
 
 
+def test_every_source_of_the_documents_comes_near_its_target(spark, sf01):
+    docs = spark.read.parquet(f"{sf01}/documents.parquet")
+    size, taken = collections.Counter(), collections.Counter()
+    for r in source_mix.mix(docs).join(docs.select("doc_id", "source", "text"), "doc_id").collect():
+        assert r.size == len(re.findall(r"[^\x20\x09-\x0D]+", r.text or "")) and r.copies <= 3
+        size[r.source] += r.size
+        taken[r.source] += r.size * r.copies
+    weight = dict(zip(sorted(size, key=lambda s: (s is None, s)), [5, 2, 1] * len(size)))
+    target = {}
+    while True:  # share what is left by weight, and fix the sources that this would fill
+        free = [s for s in size if s not in target]
+        unit = (sum(size.values()) - sum(target.values())) / sum(weight[s] for s in free)
+        full = {s: 3 * size[s] for s in free if unit * weight[s] > 3 * size[s]}
+        target |= full or {s: unit * weight[s] for s in free}
+        if not full:
+            break
+    assert all(abs(taken[s] - target[s]) <= 0.02 * target[s] for s in size)
+
+
 def test_text_statistics_equal_brute_force(docs, texts):
     for r in quality_rules.with_statistics(docs, "s").where("doc_id is not null").select("doc_id", "s.*").collect():
         text = texts[r.doc_id] or ""
