@@ -1,14 +1,15 @@
 """Near-duplicate documents by SimHash fingerprints, linked at a small bit distance.
 
 Equal fingerprints are collapsed first.  Two fingerprints that differ in at most r of 64
-bits agree in one of r + 1 equal blocks of bits, so distinct fingerprints meet once under
-each of their blocks.  There they are sorted by population count and compared tile against
+bits agree in three of r + 3 blocks of bits at least, so distinct fingerprints meet once under
+each three of their blocks, about half of all bits.  There they are sorted by population count and compared tile against
 tile with exclusive-or and bit counts; a pair of tiles whose population counts lie further
 apart than r is skipped.  Comparison is exact: no link is lost.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -101,10 +102,12 @@ def links(prints: DataFrame, radius: int = 3, most: int = 1 << 14) -> DataFrame:
     shared by more than ``most`` fingerprints is cut into parts, and each pair of parts is
     compared in a task of its own.
     """
-    width = 64 // (radius + 1)
-    block = lambda k: F.shiftrightunsigned("fingerprint", k * width).bitwiseAND(F.lit((1 << width) - 1))
+    edges = [64 * i // (radius + 3) for i in range(radius + 4)]
+    blocks = [(1 << high) - (1 << low) for low, high in itertools.pairwise(edges)]
+    masks = [sum(three) for three in itertools.combinations(blocks, 3)]
+    signed = lambda mask: mask - (1 << 64) if mask >> 63 else mask
     keyed = prints.select("fingerprint", F.explode(F.array(*[
-        block(k) * (radius + 1) + k for k in range(radius + 1)])).alias("block"))
+        F.xxhash64(F.col("fingerprint").bitwiseAND(F.lit(signed(mask)).cast("long")), F.lit(k)) for k, mask in enumerate(masks)])).alias("block"))
     # One row for each crowded block; all others stay whole.
     crowded = keyed.groupBy("block").count().where(F.col("count") > most).select(
         "block", F.ceil(F.col("count") / most).cast("int").alias("parts"))
