@@ -88,6 +88,11 @@ def tile_pairs(group: np.ndarray, tile: int, at_once: int) -> Iterator[tuple[np.
         left = left[group[rows[left, -1]] == group[rows[left + step, 0]]]
 
 
+def tasks(df: DataFrame) -> int:
+    """How many tasks long work on few bytes is dealt to; without a number, small partitions would be put together."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def saved(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once below ``spark.checkpoint.dir`` and read it back.
 

@@ -20,7 +20,7 @@ import pyarrow.fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regionrisk.llm.frames import saved
+from regionrisk.llm.frames import saved, tasks
 from regionrisk.session import fresh_state_dir
 
 END = b"\r\n\r\n"
@@ -175,7 +175,7 @@ def read_records(index: DataFrame) -> DataFrame:
                 rows.append((number(warc["warc-record-id"]), warc["warc-target-uri"], int(header(http)["content-length"]), digest, kind, number(warc.get("warc-refers-to"))))
             yield _rows(rows, names)
 
-    ordered = index.repartition("path").sortWithinPartitions("path", "offset")
+    ordered = index.repartition(tasks(index), "path").sortWithinPartitions("path", "offset")
     return ordered.mapInArrow(run, "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long")
 
 
