@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regionrisk.llm.frames import meetings, saved, tile_pairs, whole_groups
+from regionrisk.llm.frames import meetings, saved, tasks, tile_pairs, whole_groups
 from regionrisk.llm.url_rules import CAPITALS, SMALL
 
 #: Latin letters; runs of them are words.
@@ -98,7 +98,7 @@ def near_words(words: DataFrame, most: int = 1 << 13) -> DataFrame:
                     [some["word"].take(has).combine_chunks(), pa.array(found[has]), some["word"].take(best[has]).combine_chunks(),
                      some["n"].take(best[has]).combine_chunks()], ["word", "found", "near_word", "near_n"])
 
-    met = meetings(rows, "half", "word", most).repartition("meeting").sortWithinPartitions(
+    met = meetings(rows, "half", "word", most).repartition(tasks(rows), "meeting").sortWithinPartitions(
         "shorter", "by_suffix", "meeting", F.desc("n"), "word")
     counted = met.mapInArrow(run, "word string, found long, near_word string, near_n long")
     rank = F.min(F.struct((-F.col("near_n")).alias("rank"), F.col("near_word").alias("word")))
