@@ -60,7 +60,8 @@ def _fitting(placed: DataFrame, rounds: int = 4) -> DataFrame:
     """
     taken = F.coalesce(F.sum(F.when(F.col("first"), F.col("size"))), F.lit(0))
     left = placed.groupBy("source_no").agg(F.abs(F.first("budget") - taken).alias("left"))
-    chosen = left.select("source_no", "left", F.array().cast(f"array<{placed.schema['key'].dataType.simpleString()}>").alias("chosen"))
+    # Written, so that its size is known: joining a few rows must not gather a whole source in one task.
+    chosen = saved(left.select("source_no", "left", F.array().cast(f"array<{placed.schema['key'].dataType.simpleString()}>").alias("chosen")), "mix-gaps")
     for number in range(rounds + 1):
         most, sign = (F.col("left"), 1) if number < rounds else (2 * F.col("left") - 0.01, -1)
         fits = placed.where((F.col("first") == F.col("most_of_it")) & (F.col("size") > 0)).join(chosen, "source_no").where(
