@@ -16,7 +16,7 @@ from regionrisk.operators import (
     articles, backtests, calibration, cleaning, dashboard, evaluation, explanations, features, ingest_runs, maps, media, models,
     panel, panel_updates, region_names, reports, revisions, signals,
 )
-from regionrisk.session import fresh_state_dir
+from regionrisk.session import fresh_state_dir, temporary_table
 from regionrisk.sources import workbooks
 from regionrisk.sources.tables import read_table
 from regionrisk.sources.writers import write_jsonl
@@ -31,9 +31,9 @@ def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def _written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` as the table ``name`` in a new folder on shared storage and read it from there.
+    """Write ``df``, a result of its job, as the table ``name`` in a new folder on shared storage and read it from there.
 
-    Stages that several steps of a job read are computed once this way.
+    Stages that only the job itself reads more than once are temporary tables instead.
     """
     path = fresh_state_dir(df.sparkSession, name)
     df.write.parquet(path)
@@ -53,14 +53,18 @@ def _merge(spark, data_dir, panel_rows):
 def _merged(spark, data_dir, panel_rows=None):
     """The merged table; it reads the panel once, so only callers that need the panel too have it written."""
     rows = panel.region_week_features(_clean(spark, data_dir)) if panel_rows is None else panel_rows
-    return _written(_merge(spark, data_dir, rows), "merged")
+    return temporary_table(_merge(spark, data_dir, rows), "merged")
 
 
-def _report(spark, data_dir):
+def _panel(spark, data_dir):
+    return temporary_table(panel.region_week_features(_clean(spark, data_dir)), "panel")
+
+
+def _report(spark, data_dir, write=temporary_table):
     """The report in ranges of weeks, so that queries on one week read only the files that hold it."""
-    p = region_week_features(spark, data_dir)
+    p = _panel(spark, data_dir)
     report = reports.backfill_coordinates(_merge(spark, data_dir, p), p)
-    return _written(report.repartitionByRange("week", "country", "admin1"), "report")
+    return write(report.repartitionByRange("week", "country", "admin1"), "report")
 
 
 # -- workbooks and panel -----------------------------------------------------
@@ -118,7 +122,7 @@ def apply_new_workbooks(spark, data_dir):
     """Copy new workbooks into the raw folder's listing and update the stored panel; the region-weeks that differ."""
     rows, listing = _t(spark, data_dir, "conflict_rows"), _t(spark, data_dir, "workbook_files")
     root = fresh_state_dir(spark, "stored-panel")
-    first = _written(panel_updates.panel_of(rows, listing), "panel")
+    first = temporary_table(panel_updates.panel_of(rows, listing), "panel")
     panel_updates.store_regions(first, first.select(*panel.REGION).distinct(), root)
     updated = _written(workbooks.apply_sync(listing, workbooks.sync_new_workbooks(listing)), "listing")
     return panel_updates.update_panel(rows, listing, updated, root)
@@ -126,19 +130,19 @@ def apply_new_workbooks(spark, data_dir):
 
 def reconcile_region_spellings(spark, data_dir):
     """Regions whose history is split over several spellings, with one spelling proposed for each."""
-    return _written(region_names.reconciled_spellings(region_week_features(spark, data_dir)), "region-spellings")
+    return _written(region_names.reconciled_spellings(_panel(spark, data_dir)), "region-spellings")
 
 
 def panel_summary(spark, data_dir):
-    return panel.panel_summary(region_week_features(spark, data_dir))
+    return panel.panel_summary(_panel(spark, data_dir))
 
 
 def week_index(spark, data_dir):
-    return panel.week_index(region_week_features(spark, data_dir))
+    return panel.week_index(_panel(spark, data_dir))
 
 
 def last_n_weeks(spark, data_dir):
-    return panel.last_n_weeks(region_week_features(spark, data_dir), 8)
+    return panel.last_n_weeks(_panel(spark, data_dir), 8)
 
 
 # -- signal log and merge ----------------------------------------------------
@@ -160,7 +164,7 @@ def signal_duplicate_keys(spark, data_dir):
 
 
 def merge_signals(spark, data_dir):
-    merged = _merged(spark, data_dir)
+    merged = _written(_merge(spark, data_dir, panel.region_week_features(_clean(spark, data_dir))), "merged")
     signals.missing_by_country(merged).show(truncate=False)
     return merged
 
@@ -174,13 +178,13 @@ def missing_by_week(spark, data_dir):
 
 
 def merge_summary(spark, data_dir):
-    p = region_week_features(spark, data_dir)
+    p = _panel(spark, data_dir)
     return signals.merge_summary(p, _t(spark, data_dir, "signal_rows"), signals_latest(spark, data_dir),
                                  _merged(spark, data_dir, p))
 
 
 def signal_freshness(spark, data_dir):
-    p = region_week_features(spark, data_dir)
+    p = _panel(spark, data_dir)
     return signals.signal_freshness(p, _merged(spark, data_dir, p))
 
 
@@ -191,7 +195,7 @@ def class_distribution(spark, data_dir):
 # -- media ingest --------------------------------------------------------------
 
 def signal_work_units(spark, data_dir):
-    return media.signal_work_units(region_week_features(spark, data_dir))
+    return media.signal_work_units(_panel(spark, data_dir))
 
 
 def pending_work_units(spark, data_dir):
@@ -235,7 +239,7 @@ def drain_ready_units(spark, data_dir, units_per_run: int = 500):
     """Process every unit that has all its counts, in runs of any size; units that wait for a count hold up no other."""
     topics = spark.createDataFrame([(t,) for t in media.TOPICS], "topic STRING")
     return ingest_runs.drain_media_backlog(
-        _media_state(spark, data_dir), _written(signal_work_units(spark, data_dir), "work-units"),
+        _media_state(spark, data_dir), temporary_table(signal_work_units(spark, data_dir), "work-units"),
         _t(spark, data_dir, "media_responses"), topics, units_per_run, ready_only=True).drop("run")
 
 
@@ -288,7 +292,7 @@ def model_features(spark, data_dir):
 
 
 def week_split(spark, data_dir):
-    split = _written(features.week_split(_written(model_features(spark, data_dir), "features")), "week-split")
+    split = _written(features.week_split(temporary_table(model_features(spark, data_dir), "features")), "week-split")
     _report_split(split)
     return split
 
@@ -305,7 +309,7 @@ def position_split(spark, data_dir):
 
 def _split_table(spark, data_dir, merged=None):
     feats = model_features(spark, data_dir) if merged is None else features.model_features(merged)
-    return _written(features.with_week_split(_written(feats, "features")), "model-table")
+    return temporary_table(features.with_week_split(temporary_table(feats, "features")), "model-table")
 
 
 def class_weights(spark, data_dir):
@@ -370,7 +374,7 @@ def feature_importance(spark, data_dir, rounds: int = models.BOOST_ROUNDS):
 
 
 def forecast_latest_week(spark, data_dir, rounds: int = models.BOOST_ROUNDS):
-    p = region_week_features(spark, data_dir)
+    p = _panel(spark, data_dir)
     merged = _merged(spark, data_dir, p)
     fresh = signals.signal_freshness(p, merged).first()
     if fresh is not None and fresh["merged_is_behind"]:
@@ -382,7 +386,7 @@ def forecast_latest_week(spark, data_dir, rounds: int = models.BOOST_ROUNDS):
 
 def train_forest_model(spark, data_dir):
     labelled = _merged(spark, data_dir).where(F.col("severity_band_next_week").isNotNull())
-    tab = _written(features.with_position_split(labelled), "model-table")
+    tab = temporary_table(features.with_position_split(labelled), "model-table")
     model = models.train_forest(tab.where(F.col("split") == "train"))
     model.write().save(fresh_state_dir(spark, "forest-model"))
     return models.forest_predictions(model, tab.where(F.col("split") == "test"))
@@ -390,11 +394,11 @@ def train_forest_model(spark, data_dir):
 
 def backtest_severity_forecasts(spark, data_dir, rounds: int = models.BOOST_ROUNDS):
     """The weekly forecast replayed over the later weeks, each by a model of what was known then."""
-    merged = _merge(spark, data_dir, backtests.with_label_week(region_week_features(spark, data_dir)))
-    table = _written(backtests.replayed_rows(merged), "replayed-rows")
+    merged = _merge(spark, data_dir, backtests.with_label_week(_panel(spark, data_dir)))
+    table = temporary_table(backtests.replayed_rows(merged), "replayed-rows")
     later = table.where("split = 'test'")
-    known = _written(backtests.known_by(table, later.select(F.col("week").alias("as_of")).distinct()), "known-rows")
-    trees = _written(backtests.weekly_trees(known, rounds), "weekly-trees")
+    known = temporary_table(backtests.known_by(table, later.select(F.col("week").alias("as_of")).distinct()), "known-rows")
+    trees = temporary_table(backtests.weekly_trees(known, rounds), "weekly-trees")
     forecasts = _written(backtests.backtest(later, trees, known.select("as_of", "train_rows").distinct()), "backtest")
     backtests.backtest_report(forecasts).show(100)
     return forecasts
@@ -408,7 +412,7 @@ def choose_severity_model(spark, data_dir, saved: dict[str, str] | None = None,
     """
     merged = _merged(spark, data_dir)
     _, _, path = severity_bundle(spark, data_dir, rounds, merged)
-    labelled = _written(features.with_week_split(merged.where(F.col("week").isNotNull() & F.col(features.TARGET).isNotNull())), "labelled-rows")
+    labelled = temporary_table(features.with_week_split(merged.where(F.col("week").isNotNull() & F.col(features.TARGET).isNotNull())), "labelled-rows")
     forest = models.ForestBundle(models.train_forest(labelled.where("split = 'train'"), trees=trees))
     forest_path = fresh_state_dir(spark, "forest-bundle")
     models.save_forest(forest, forest_path)
@@ -441,7 +445,7 @@ def calibrate_risk_probability(spark, data_dir, rounds: int = models.BOOST_ROUND
     columns = [*features.KEYS, "role", "actual_high"]
     scored = models.class_probabilities(bundle, past.select(*columns, *features.MODEL_FEATURES).unionByName(
         coming.select(*columns, *features.MODEL_FEATURES)))
-    scored = _written(scored.select(*columns, F.col("probability")[models.HIGH].alias("raw_probability")), "raw-probabilities")
+    scored = temporary_table(scored.select(*columns, F.col("probability")[models.HIGH].alias("raw_probability")), "raw-probabilities")
     model = calibration.fit_calibration(scored)
     model.write().save(f"{path}/calibration")
     out = _written(calibration.calibrated(model, scored), "calibrated-probabilities")
@@ -461,20 +465,20 @@ def explain_forecast(spark, data_dir, rounds: int = models.BOOST_ROUNDS):
 # -- reports and dashboard -----------------------------------------------------
 
 def first_centroids(spark, data_dir):
-    return reports.first_centroids(region_week_features(spark, data_dir))
+    return reports.first_centroids(_panel(spark, data_dir))
 
 
 def latest_centroids(spark, data_dir):
-    return reports.latest_centroids(region_week_features(spark, data_dir))
+    return reports.latest_centroids(_panel(spark, data_dir))
 
 
 def backfill_coordinates(spark, data_dir):
-    p = region_week_features(spark, data_dir)
+    p = _panel(spark, data_dir)
     return reports.backfill_coordinates(_merged(spark, data_dir, p), p)
 
 
 def time_series_report(spark, data_dir):
-    return _report(spark, data_dir).orderBy("country", "admin1", "week")
+    return _report(spark, data_dir, _written).orderBy("country", "admin1", "week")
 
 
 def latest_week_report(spark, data_dir):
@@ -521,7 +525,7 @@ def region_lookup(spark, data_dir):
 
 def forecast_markers_for(spark, data_dir, forecast: DataFrame) -> DataFrame:
     """Forecast markers located with each region's newest centroid."""
-    return maps.forecast_markers(forecast, reports.latest_centroids(region_week_features(spark, data_dir)))
+    return maps.forecast_markers(forecast, reports.latest_centroids(_panel(spark, data_dir)))
 
 
 def write_layers(markers: DataFrame) -> DataFrame:

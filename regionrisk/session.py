@@ -34,6 +34,16 @@ def fresh_state_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
+def temporary_table(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder on shared storage and read it from there; the folder goes when the application ends."""
+    spark = df.sparkSession
+    path = fresh_state_dir(spark, name)
+    df.write.parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def materialised(df: DataFrame) -> DataFrame:
     """``df`` computed once and kept in the checkpoint folder, for stages that are read more than once."""
     spark = df.sparkSession
