@@ -103,7 +103,7 @@ def test_top_k_equals_full_search(spark):
     rows = [(i, [float(x) for x in rng.normal(size=6)]) for i in range(300)] + [(i, [0.5] * 6) for i in range(300, 420)]
     odd = [(500, None), (501, [1.0, None]), (502, [float("nan")] * 6), (503, [float("inf")] * 6)]
     vectors = top_k.whole_vectors(spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>"))
-    got = [tuple(r) for r in top_k.top_k(vectors.where("vec_id % 20 = 0"), vectors, k=7, wave=16).orderBy("query_id", "rank").collect()]
+    got = [tuple(r) for r in top_k.top_k(vectors.where("vec_id % 20 = 0"), vectors, k=7, tile=8).orderBy("query_id", "rank").collect()]
     v = {i: np.floor(64 * np.array(x, np.float32).astype(float)).astype(int) for i, x in rows}
     want = []
     for q in range(0, 420, 20):
@@ -113,6 +113,14 @@ def test_top_k_equals_full_search(spark):
     assert top_k.top_k(vectors.where("vec_id < 0"), vectors).count() == 0
 
 
+def test_top_k_of_few_large_and_uneven_vectors(spark):
+    rows = [(1, [3.0, 1e5]), (2, [2.0**40, -1.0]), (3, [2.0**40, 1.0, 7.0]), (4, [1.0]), (4, [1.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, v array<double>")
+    got = [tuple(r) for r in top_k.top_k(vectors.where("vec_id IN (1, 4)"), vectors, k=5).orderBy("query_id", "rank").collect()]
+    big = 2**40
+    assert got == [(1, 1, 3, 3 * big + 100_000), (1, 2, 2, 3 * big - 100_000), (1, 3, 4, 3), (1, 4, 4, 3), (4, 1, 2, big), (4, 2, 3, big), (4, 3, 1, 3)]
+
+
 def test_urls_are_judged_by_list_then_by_mined_rules(spark):
     urls = [f"http://Shop.example.com/sale/{i}" for i in range(30)] + [f"http://news.example.net/daily/{i}?x" for i in range(30)]
     urls += ["https://other.org/sale/7", "https://other.org/daily/7", None, "no scheme", "http://example.com", "http://notexample.com/sale/1"]
