@@ -1,7 +1,7 @@
 """Incremental ingest of landed media responses into the signal log.
 
 Responses land as files in a folder and are read as a file stream in bounded
-batches (``maxFilesPerTrigger``).  Each micro-batch:
+batches.  Each micro-batch:
 
 1. writes its distinct, classified candidates as a new attempt of the batch;
 2. re-decides only the units touched by the batch, from the candidates of all
@@ -30,6 +30,7 @@ from regionrisk.operators.media import (
     CANDIDATE_KEY, TOPICS, UNIT, classify_candidates, decide_counts, metric_column, pivot_counts,
 )
 from regionrisk.sources.store import commit_attempt, merge_batches, new_attempt, read_committed, write_attempt
+from regionrisk.sources.tables import batch_size
 
 RESPONSE_SCHEMA = ("country STRING, week DATE, window_days INT, topic STRING, candidate_rank INT, http_status INT, "
                    "content_type STRING, body STRING, fetched_at TIMESTAMP")
@@ -66,8 +67,11 @@ def earlier_rows(spark: SparkSession, state_dir: str, table: str, schema: str, b
 
 def incremental_signals(spark: SparkSession, landing: str, state_dir: str, aliases: DataFrame,
                         max_files_per_trigger: int = 1, topics=tuple(TOPICS), schema: str = RESPONSE_SCHEMA,
-                        merge_every: int = 16) -> DataFrame:
-    """Process every landed file not yet seen, then return all units emitted so far (one row each)."""
+                        merge_every: int = 16, max_bytes_per_trigger: int | None = None) -> DataFrame:
+    """Process every landed file not yet seen, then return all units emitted so far (one row each).
+
+    A micro-batch takes a number of files or, if that is given, files of so many bytes.
+    """
     def process(batch: DataFrame, batch_id: int) -> None:
         s, attempt = batch.sparkSession, new_attempt()
         write_attempt(classify_candidates(batch), state_dir, "candidates", batch_id, attempt, by="week")
@@ -84,7 +88,7 @@ def incremental_signals(spark: SparkSession, landing: str, state_dir: str, alias
         commit_attempt(s, state_dir, batch_id, attempt)
         merge_batches(s, state_dir, {"candidates": CANDIDATE_SCHEMA, "emitted": EMITTED_SCHEMA}, merge_every, by="week")
 
-    stream = (spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = (spark.readStream.schema(schema).options(**batch_size(max_files_per_trigger, max_bytes_per_trigger))
               .parquet(landing))
     q = (stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{state_dir}/checkpoint")
          .trigger(availableNow=True).start())

@@ -34,6 +34,18 @@ def test_incremental_signals_equal_batch_and_survive_restart(spark, sf01, tmp_di
     assert later.count() == n1 and later.select("country", "week").distinct().count() == n1
 
 
+def test_small_files_share_a_batch(spark, sf01, tmp_dir):
+    from regionrisk.plans import jobs
+    from regionrisk.sources.store import committed_batches
+    responses = spark.read.parquet(f"{sf01}/media_responses.parquet")
+    aliases = spark.read.parquet(f"{sf01}/country_aliases.parquet")
+    landing = land(responses, f"{tmp_dir}/landing", F.col("fetched_at"), 4)
+    got = stream_responses.incremental_signals(spark, f"{landing}/*", f"{tmp_dir}/st", aliases, max_bytes_per_trigger=jobs.LANDED_BYTES)
+    assert len(committed_batches(spark, f"{tmp_dir}/st")) == 1
+    batch = decided_units(media.classify_candidates(responses), aliases)
+    assert got.exceptAll(batch).count() == 0 and batch.exceptAll(got).count() == 0
+
+
 def test_streaming_topic_counts_equal_batch(spark, sf01, tmp_dir):
     from regionrisk.plans import jobs
     arts = spark.read.parquet(f"{sf01}/articles.parquet")
