@@ -19,7 +19,7 @@ from regionrisk.functions.ordered import running_sums
 from regionrisk.operators.media import (
     TOPICS, UNIT, media_gaps, metric_column, pending_work_units, processable_counts, resolve_responses, reuse_cached_counts,
 )
-from regionrisk.session import materialised
+from regionrisk.session import materialised, temporary_table
 from regionrisk.sources.store import commit_attempt, committed_batches, merge_batches, new_attempt, read_committed, write_attempt
 
 log = logging.getLogger(__name__)
@@ -105,16 +105,47 @@ def media_ingest_run(state: MediaIngestState, units: DataFrame, responses: DataF
     return stored.select(*UNIT, *[metric_column(t) for t in topics])
 
 
+def _queue(state: MediaIngestState, units: DataFrame, responses: DataFrame, topic_terms: DataFrame, topics: tuple[str, ...],
+           ready_only: bool) -> DataFrame:
+    """Pending units by ``place`` in (week, country) order, with their counts, the fresh ones also by topic.
+
+    ``ready`` units have all counts, and ``nth`` numbers them; with ``ready_only`` there are no others.
+    """
+    pending = units.select(*UNIT).distinct().join(state.done().select(*UNIT), UNIT, "left_anti")
+    counts = temporary_table(reuse_cached_counts(pending, topic_terms, state.cache(), resolve_responses(responses)), "unit-counts")
+    fresh = counts.groupBy(*UNIT).agg(F.collect_list(F.when(F.col("source") == "fresh", F.struct("topic", "count"))).alias("fresh"))
+    found = processable_counts(counts, topics).join(fresh, UNIT).withColumn("ready", F.lit(1))
+    queue = found if ready_only else pending.join(found, UNIT, "left").fillna(0, ["ready"])
+    placed = running_sums(queue.withColumn("one", F.lit(1)), ["week", "country", "window_days"], ["one", "ready"])
+    return temporary_table(placed.withColumns({"place": F.col("cum_one"), "nth": F.col("cum_ready"), "ready": F.col("ready") == 1})
+                           .drop("one", "cum_one", "cum_ready"), "media-queue")
+
+
 def drain_media_backlog(state: MediaIngestState, units: DataFrame, responses: DataFrame, topic_terms: DataFrame,
                         limit: int = 500, topics=tuple(TOPICS), ready_only: bool = False) -> DataFrame:
     """Repeat capped runs until one processes nothing; rows of every run with their run number.
 
-    Each run is a distributed job over written state; the driver only decides
-    whether to start another run.
+    The counts of all pending units are resolved once, and the units are written with their place in the
+    queue, so a run reads no more than its own rows.  The driver only decides where a run begins and ends.
     """
-    first = state.next_run()
-    while not media_ingest_run(state, units, responses, topic_terms, limit, topics, ready_only).isEmpty():
-        pass
+    first = run = state.next_run()
+    queue = _queue(state, units, responses, topic_terms, topics, ready_only)
+    last_seq = state.signal_log().select(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
+    total = queue.count()
+    seen = waiting = 0  # places that runs have come to, and units among them that lack a count and keep theirs
+    processed = -1
+    while processed:
+        upto = min(seen + limit - waiting, total)
+        mine = queue.where((F.col("place") > seen) & (F.col("place") <= upto) & F.col("ready"))
+        attempt, now = new_attempt(), F.current_timestamp()
+        write_attempt(mine.select((last_seq + F.col("nth")).alias("seq"), *UNIT, *[metric_column(t) for t in topics], now.alias("done_at")),
+                      state.root, "output", run, attempt)
+        write_attempt(mine.select(*UNIT, F.explode("fresh").alias("f")).select(*UNIT, "f.topic", "f.count", now.alias("cached_at")),
+                      state.root, "fresh", run, attempt)
+        state.commit(run, attempt)
+        processed = mine.count()
+        log.info("media ingest run %d committed", run)
+        seen, waiting, run = upto, waiting + upto - seen - processed, run + 1
     outs = state.outputs().where(F.col("run") >= first)
     return outs.select(*UNIT, *[metric_column(t) for t in topics], (F.col("run") - first + 1).cast("int").alias("run"))
 

@@ -111,6 +111,25 @@ def test_drain_reports_runs(spark, tmp_dir):
     assert state.signal_log().select(F.countDistinct("seq")).first()[0] == 5
 
 
+def test_drain_resolves_responses_once_for_all_runs(spark, tmp_dir, monkeypatch):
+    ok = json.dumps({"timeline": [{"value": 1}]})
+    names = [f"K{i}" for i in range(5)]
+    units = spark.createDataFrame([(c, W, 30) for c in names], "country string, week date, window_days int")
+    answered = [c for c in names if c != "K1"]  # K1 waits, and keeps its place in every run
+    responses = spark.createDataFrame([resp(c, t, 0, 200, "application/json", ok) for c in answered for t in media.TOPICS], RESP)
+    topics = spark.createDataFrame([(t, [t]) for t in media.TOPICS], "topic string, terms array<string>")
+    state = ingest_runs.MediaIngestState(spark, f"{tmp_dir}/s", spark.createDataFrame([], ingest_runs.SIGNAL_LOG_SCHEMA),
+                                         spark.createDataFrame([], ingest_runs.DONE_SCHEMA),
+                                         spark.createDataFrame([], ingest_runs.CACHE_SCHEMA))
+    calls = []
+    resolve = ingest_runs.resolve_responses
+    monkeypatch.setattr(ingest_runs, "resolve_responses", lambda rows: calls.append(1) or resolve(rows))
+    out = ingest_runs.drain_media_backlog(state, units, responses, topics, limit=2)
+    assert {r.country: r.run for r in out.collect()} == {"K0": 1, "K2": 2, "K3": 3, "K4": 4}
+    assert [r.country for r in state.signal_log().orderBy("seq").collect()] == answered
+    assert len(calls) == 1 and state.cache().count() == 12
+
+
 def test_uncommitted_attempt_is_ignored(spark, tmp_dir):
     from regionrisk.sources.store import write_attempt
     ok = json.dumps({"timeline": [{"value": 2}]})
