@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from regionrisk.operators import backtests, calibration, explanations, features, models
+from regionrisk.operators import backtests, boosting, calibration, explanations, features, models
 
 START = dt.date(2025, 1, 4)
 
@@ -118,3 +118,28 @@ def test_contributions_average_over_all_orders(spark):
     assert found["total_events"].contribution == pytest.approx(((high(0) - high(-1)) + (high(2) - high(-1))) / 2)
     assert found["total_fatalities"].contribution == pytest.approx((0 + (high(2) - high(0))) / 2)
     assert all(r.contribution == pytest.approx(0) for f, r in found.items() if f not in ("total_events", "total_fatalities"))
+
+def test_trees_never_become_python_rows(spark, tmp_dir, monkeypatch):
+    table = features.model_features(merged_table(spark))
+    frames = []
+    create = type(spark).createDataFrame
+    monkeypatch.setattr(type(spark), "createDataFrame", lambda self, data, *a, **k: frames.append(len(data)) or create(self, data, *a, **k))
+    bundle = models.train_boosted(table, rounds=5)
+    models.save_bundle(bundle, f"{tmp_dir}/trees")
+    assert frames == [1]  # the metadata record
+    assert (models.load_bundle(spark, f"{tmp_dir}/trees").nodes == bundle.nodes).all()
+
+
+def test_shares_follow_each_tree_from_its_root():
+    rng = np.random.default_rng(3)
+    x, y = rng.integers(0, 9, (300, 4)).astype(float), rng.integers(0, 3, 300)
+    nodes = boosting.fit_trees(x, y, np.ones(300), rounds=12, rate=0.1, depth=6, leaves=31, min_rows=2)
+    odds = np.zeros((300, 3))
+    for tree in np.split(nodes, np.flatnonzero(nodes[:, 2] == 0)[1:]):
+        for i, row in enumerate(x):
+            at = 0
+            while tree[at, 3] >= 0:
+                at = int(tree[at, 5 if row[int(tree[at, 3])] <= tree[at, 4] else 6])
+            odds[i, int(tree[0, 0])] += tree[at, 7]
+    want = np.exp(odds) / np.exp(odds).sum(axis=1, keepdims=True)
+    assert np.allclose(boosting.class_shares(nodes, x, 3, 6), want, atol=1e-12)
