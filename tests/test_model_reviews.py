@@ -143,3 +143,13 @@ def test_shares_follow_each_tree_from_its_root():
             odds[i, int(tree[0, 0])] += tree[at, 7]
     want = np.exp(odds) / np.exp(odds).sum(axis=1, keepdims=True)
     assert np.allclose(boosting.class_shares(nodes, x, 3, 6), want, atol=1e-12)
+
+
+def test_sums_by_pairs_of_bins_equal_those_of_single_features():
+    rng = np.random.default_rng(5)
+    codes, slope = rng.integers(0, 64, (5, 9000)).astype(np.int16), tuple(rng.random((2, 9000)))
+    counts = boosting._Counts(codes, 64)
+    for rows in (np.arange(0, 9000, 2), np.arange(0, 9000, 9)):
+        own = tuple(s[rows] for s in slope)
+        want = [[np.bincount(column[rows], w, 64) for column in codes] for w in (*own, None)]
+        assert np.allclose(counts.of(rows, own), want)
