@@ -145,6 +145,14 @@ def test_shares_follow_each_tree_from_its_root():
     assert np.allclose(boosting.class_shares(nodes, x, 3, 6), want, atol=1e-12)
 
 
+def test_each_booster_has_a_task_of_its_own(spark, tmp_dir):
+    rows = features.with_class_weights(features.model_features(merged_table(spark, weeks=40)))
+    rows = rows.withColumn("half", F.pmod(F.hash("admin1"), F.lit(2)))
+    trees = models.fit_boosters(rows, "half", features.MODEL_FEATURES, rounds=2, max_rows=30)
+    placed = trees.select("half", "member", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(placed) == len({r.task for r in placed}) > spark.sparkContext.defaultParallelism
+
+
 def test_sums_by_pairs_of_bins_equal_those_of_single_features():
     rng = np.random.default_rng(5)
     codes, slope = rng.integers(0, 64, (5, 9000)).astype(np.int16), tuple(rng.random((2, 9000)))
