@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from regionrisk.operators import backtests, boosting, calibration, explanations, features, models
+from regionrisk.operators import backtests, boosting, calibration, explanations, features, forest, models
 
 START = dt.date(2025, 1, 4)
 
@@ -161,3 +161,23 @@ def test_sums_by_pairs_of_bins_equal_those_of_single_features():
         own = tuple(s[rows] for s in slope)
         want = [[np.bincount(column[rows], w, 64) for column in codes] for w in (*own, None)]
         assert np.allclose(counts.of(rows, own), want)
+
+
+def test_forest_trains_every_part_and_keeps_its_trees_in_a_table(spark):
+    merged = merged_table(spark, weeks=40).where(f"{features.TARGET} is not null")
+    rows = features.with_class_weights(features.model_features(merged))
+    trees = forest.fit_forest(rows, features.FOREST_FEATURES, trees=7, depth=30, seed=1, part_rows=100)  # 468 rows
+    assert {r.tree for r in trees.select("tree").distinct().collect()} == set(range(7))
+    again = forest.fit_forest(rows.orderBy(F.rand(3)), features.FOREST_FEATURES, trees=7, depth=30, seed=1, part_rows=100)
+    assert trees.exceptAll(again).isEmpty()
+    found = forest.with_forest_band(trees, rows, features.FOREST_FEATURES, "band", slice_rows=150)
+    assert found.count() == rows.count() and found.where("band = label").count() > 0.8 * rows.count()
+
+
+def test_forest_tree_parts_its_sample_completely():
+    rng = np.random.default_rng(2)
+    x, y = rng.random((500, 3)), rng.integers(0, 4, 500)
+    nodes = forest.fit_tree(x, y, np.ones(500), 30, np.random.default_rng(7))
+    drawn = np.unique(np.random.default_rng(7).integers(0, 500, 500))
+    assert (forest.tree_shares(nodes, x[drawn]).argmax(axis=1) == y[drawn]).all()
+    assert forest.fit_tree(x, y, np.ones(500), 2, np.random.default_rng(7))[:, 0].max() <= 6
