@@ -11,6 +11,7 @@ no unit is appended twice and none is lost.  Nothing is overwritten.
 from __future__ import annotations
 
 import logging
+from bisect import bisect_right
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from regionrisk.operators.media import (
     TOPICS, UNIT, media_gaps, metric_column, pending_work_units, processable_counts, resolve_responses, reuse_cached_counts,
 )
 from regionrisk.session import materialised, temporary_table
-from regionrisk.sources.store import commit_attempt, committed_batches, merge_batches, new_attempt, read_committed, write_attempt
+from regionrisk.sources.store import commit_attempt, committed_batches, merge_batches, new_attempt, read_committed, write_attempt, write_attempts
 
 log = logging.getLogger(__name__)
 
@@ -45,9 +46,10 @@ class MediaIngestState:
         self.spark, self.root, self.merge_every = spark, root.rstrip("/"), merge_every
         self.base_log, self.base_done, self.base_cache = signal_rows, work_done, count_cache
 
-    def commit(self, run: int, attempt: str) -> None:
-        """Mark a run as complete; now and then the files of earlier runs are merged."""
-        commit_attempt(self.spark, self.root, run, attempt)
+    def commit(self, run: int, attempt: str, upto: int | None = None) -> None:
+        """Mark a run, or each from ``run`` to ``upto`` in turn, as complete; now and then the files of earlier runs are merged."""
+        for number in range(run, (upto or run) + 1):
+            commit_attempt(self.spark, self.root, number, attempt)
         merge_batches(self.spark, self.root, {"output": OUTPUT_SCHEMA, "fresh": FRESH_SCHEMA}, self.merge_every)
 
     def next_run(self) -> int:
@@ -121,31 +123,46 @@ def _queue(state: MediaIngestState, units: DataFrame, responses: DataFrame, topi
                            .drop("one", "cum_one", "cum_ready"), "media-queue")
 
 
+def _run_ends(waiting: list[int], total: int, limit: int) -> list[int]:
+    """The last place in the queue that each run comes to; the last run processes nothing.
+
+    Units at the places ``waiting`` lack a count and stay among the ``limit`` units of every later run.
+    """
+    ends, seen, held, processed = [], 0, 0, -1
+    while processed:
+        upto = min(seen + limit - held, total)
+        now_held = bisect_right(waiting, upto)
+        processed = upto - seen - (now_held - held)
+        ends.append(upto)
+        seen, held = upto, now_held
+    return ends
+
+
 def drain_media_backlog(state: MediaIngestState, units: DataFrame, responses: DataFrame, topic_terms: DataFrame,
                         limit: int = 500, topics=tuple(TOPICS), ready_only: bool = False) -> DataFrame:
     """Repeat capped runs until one processes nothing; rows of every run with their run number.
 
-    The counts of all pending units are resolved once, and the units are written with their place in the
-    queue, so a run reads no more than its own rows.  The driver only decides where a run begins and ends.
+    The counts of all pending units are resolved once, and the units get their place in the queue.  Places
+    tell where each run ends, so all runs are written together and then committed one after the other.
     """
-    first = run = state.next_run()
+    spark, first, attempt, now = state.spark, state.next_run(), new_attempt(), F.current_timestamp()
     queue = _queue(state, units, responses, topic_terms, topics, ready_only)
     last_seq = state.signal_log().select(F.coalesce(F.max("seq"), F.lit(0))).first()[0]
-    total = queue.count()
-    seen = waiting = 0  # places that runs have come to, and units among them that lack a count and keep theirs
-    processed = -1
-    while processed:
-        upto = min(seen + limit - waiting, total)
-        mine = queue.where((F.col("place") > seen) & (F.col("place") <= upto) & F.col("ready"))
-        attempt, now = new_attempt(), F.current_timestamp()
-        write_attempt(mine.select((last_seq + F.col("nth")).alias("seq"), *UNIT, *[metric_column(t) for t in topics], now.alias("done_at")),
-                      state.root, "output", run, attempt)
-        write_attempt(mine.select(*UNIT, F.explode("fresh").alias("f")).select(*UNIT, "f.topic", "f.count", now.alias("cached_at")),
-                      state.root, "fresh", run, attempt)
-        state.commit(run, attempt)
-        processed = mine.count()
-        log.info("media ingest run %d committed", run)
-        seen, waiting, run = upto, waiting + upto - seen - processed, run + 1
+    # Runs end once ``limit`` units wait, so no more of them matter.
+    waiting = [r.place for r in queue.where(~F.col("ready")).select("place").orderBy("place").limit(limit).collect()]
+    ends = _run_ends(waiting, queue.count(), limit)
+    runs = spark.createDataFrame([(first + i, begin + 1, end) for i, (begin, end) in enumerate(zip([0, *ends], ends)) if end > begin],
+                                 "batch BIGINT, begin BIGINT, end BIGINT")
+    places = runs.select("batch", F.explode(F.sequence("begin", "end")).alias("place"))
+    mine = temporary_table(queue.where("ready").join(places, "place"), "media-runs")
+    last = first + len(ends) - 1
+    numbers = list(range(first, last + 1))
+    write_attempts(mine.select("batch", (last_seq + F.col("nth")).alias("seq"), *UNIT, *[metric_column(t) for t in topics], now.alias("done_at")),
+                   state.root, "output", numbers, attempt)
+    write_attempts(mine.select("batch", *UNIT, F.explode("fresh").alias("f")).select("batch", *UNIT, "f.topic", "f.count", now.alias("cached_at")),
+                   state.root, "fresh", numbers, attempt)
+    state.commit(first, attempt, last)
+    log.info("media ingest runs %d to %d committed", first, last)
     outs = state.outputs().where(F.col("run") >= first)
     return outs.select(*UNIT, *[metric_column(t) for t in topics], (F.col("run") - first + 1).cast("int").alias("run"))
 

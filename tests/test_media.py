@@ -130,6 +130,42 @@ def test_drain_resolves_responses_once_for_all_runs(spark, tmp_dir, monkeypatch)
     assert len(calls) == 1 and state.cache().count() == 12
 
 
+def test_drain_needs_no_more_jobs_for_more_runs(spark, tmp_dir):
+    ok = json.dumps({"timeline": [{"value": 1}]})
+    topics = spark.createDataFrame([(t, [t]) for t in media.TOPICS], "topic string, terms array<string>")
+    tracker, jobs = spark.sparkContext.statusTracker(), {}
+    names = [f"K{i:02}" for i in range(24)]
+    units = spark.createDataFrame([(c, W, 30) for c in names], "country string, week date, window_days int")
+    responses = spark.createDataFrame([resp(c, t, 0, 200, "application/json", ok) for c in names for t in media.TOPICS], RESP)
+    for limit in (12, 2):
+        state = ingest_runs.MediaIngestState(spark, f"{tmp_dir}/{limit}", spark.createDataFrame([], ingest_runs.SIGNAL_LOG_SCHEMA),
+                                             spark.createDataFrame([], ingest_runs.DONE_SCHEMA),
+                                             spark.createDataFrame([], ingest_runs.CACHE_SCHEMA), merge_every=100)
+        spark.sparkContext.setJobGroup(f"drain-{limit}", "drain")
+        out = ingest_runs.drain_media_backlog(state, units, responses, topics, limit=limit)
+        jobs[limit] = len(tracker.getJobIdsForGroup(f"drain-{limit}"))
+        assert {r.country: r.run for r in out.collect()} == {c: i // limit + 1 for i, c in enumerate(names)}
+        assert state.next_run() == 24 // limit + 2  # the last run finds nothing
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert jobs[2] <= jobs[12] + 2
+
+
+def test_units_that_wait_keep_their_place_in_every_run():
+    def one_by_one(waiting, total, limit):
+        pending, ends, seen = list(range(1, total + 1)), [], 0
+        while True:
+            mine = pending[:limit]
+            seen = max([seen, *mine])
+            ends.append(seen)
+            done = {p for p in mine if p not in waiting}
+            if not done:
+                return ends
+            pending = [p for p in pending if p not in done]
+
+    for waiting, total, limit in (([], 0, 3), ([], 7, 3), ([2, 3], 9, 3), ([1, 2, 3], 9, 3), ([1, 5, 6, 8], 20, 3), ([4, 9], 9, 4), ([3, 4, 5], 6, 4)):
+        assert ingest_runs._run_ends(waiting[:limit], total, limit) == one_by_one(waiting, total, limit)
+
+
 def test_uncommitted_attempt_is_ignored(spark, tmp_dir):
     from regionrisk.sources.store import write_attempt
     ok = json.dumps({"timeline": [{"value": 2}]})
