@@ -2,12 +2,14 @@
 
 import datetime as dt
 import itertools
+import threading
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from regionrisk.operators import backtests, boosting, calibration, explanations, features, forest, models
+from regionrisk.plans import jobs
 
 START = dt.date(2025, 1, 4)
 
@@ -181,3 +183,14 @@ def test_forest_tree_parts_its_sample_completely():
     drawn = np.unique(np.random.default_rng(7).integers(0, 500, 500))
     assert (forest.tree_shares(nodes, x[drawn]).argmax(axis=1) == y[drawn]).all()
     assert forest.fit_tree(x, y, np.ones(500), 2, np.random.default_rng(7))[:, 0].max() <= 6
+
+
+def test_forest_is_fitted_beside_the_boosters(spark, monkeypatch):
+    both = threading.Barrier(2, timeout=60)  # breaks if one fit waits for the other to end
+    boosted, fitted = models.train_boosted, models.train_forest
+    monkeypatch.setattr(jobs, "_merged", lambda *_: merged_table(spark))
+    monkeypatch.setattr(models, "train_boosted", lambda *a, **k: both.wait() and None or boosted(*a, **k))
+    monkeypatch.setattr(models, "train_forest", lambda *a, **k: both.wait() and None or fitted(*a, **k))
+    found = jobs.choose_severity_model(spark, "", rounds=3, trees=4)
+    assert {r.model for r in found.where("chosen").select("model").distinct().collect()} < {"severity", "forest"}
+    assert found.count() == 2 * found.where("model = 'forest'").count() > 0
