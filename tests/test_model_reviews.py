@@ -194,3 +194,13 @@ def test_forest_is_fitted_beside_the_boosters(spark, monkeypatch):
     found = jobs.choose_severity_model(spark, "", rounds=3, trees=4)
     assert {r.model for r in found.where("chosen").select("model").distinct().collect()} < {"severity", "forest"}
     assert found.count() == 2 * found.where("model = 'forest'").count() > 0
+
+
+def test_markers_of_the_forecast_build_the_panel_once(spark, monkeypatch):
+    merged, built, fit = merged_table(spark), [], models.train_boosted
+    panel_rows = merged.withColumns({"centroid_latitude": F.lit(1.5), "centroid_longitude": F.lit(2.5)})
+    monkeypatch.setattr(jobs, "_panel", lambda *_: built.append(1) or panel_rows)
+    monkeypatch.setattr(jobs, "_merged", lambda *_: merged)
+    monkeypatch.setattr(models, "train_boosted", lambda rows, **_: fit(rows, rounds=3))
+    assert jobs.forecast_markers(spark, "").count() == 12
+    assert len(built) == 1
